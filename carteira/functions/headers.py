@@ -15,6 +15,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # exact raw headers with a fixed column name (matched before any folding)
 HEADER_OVERRIDES = {
@@ -53,14 +54,14 @@ def normalize_headers(names: list[str]) -> list[str]:
     return out
 
 
-@F.pandas_udf("array<string>")
+@F.pandas_udf(T.ArrayType(T.StringType()))
 def _normalize_array(headers: pd.Series) -> pd.Series:
     return headers.map(
         lambda arr: None if arr is None else [normalize_header(h) for h in arr]
     )
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _normalize_one(headers: pd.Series) -> pd.Series:
     return headers.map(normalize_header)
 
