@@ -315,9 +315,8 @@ def aggregate_job(spark, d):
 
 def rebuild_aggregate_table(spark, d):
     ws = Workspace(spark, "rebuild_aggregate")
-    detail = _published_detail(spark, d, ws)
     agg = ws.aggregate_table()
-    return agg_job.rebuild_aggregate(spark, detail, agg).select(*aggregate.AGGREGATE_COLUMNS)
+    return agg_job.rebuild_aggregate(spark, _detail(spark, d), agg).select(*aggregate.AGGREGATE_COLUMNS)
 
 
 def order_by_day(spark, d):
@@ -447,3 +446,50 @@ def notification_driven_ingest(spark, d):
     stream = spark.readStream.schema(msgs.schema).option("pathGlobFilter", "arrival_messages.parquet").parquet(d)
     monitors.notification_driven_ingest(spark, stream, _landed(spark, d), ws.path("state"), detail, agg)
     return spark.table(detail).select(*DETAIL_COLUMNS)
+
+
+# -------------------------------------------------------------------- insights
+
+
+def index_similarity_clusters(spark, d):
+    from carteira.operators.insights import index_similarity_clusters as clusters
+
+    return clusters(_detail(spark, d))
+
+
+def quantity_anomaly_detection(spark, d):
+    from carteira.operators.insights import quantity_anomalies
+
+    return quantity_anomalies(_detail(spark, d))
+
+
+def membership_forecast(spark, d):
+    from carteira.operators.insights import membership_forecast as forecast
+
+    result, metrics = forecast(_detail(spark, d))
+    return result.withColumns({k: F.lit(v) for k, v in metrics.items()})
+
+
+# Example analyst query over the exposed tables: each index's share of the
+# day's total theoretical quantity, next to its constituent count.
+ANALYST_SQL = """
+SELECT a.anomesdia, a.ingestion_type, a.index_code, a.sum_qtde_teorica,
+       a.sum_qtde_teorica / sum(a.sum_qtde_teorica) OVER (PARTITION BY a.anomesdia, a.ingestion_type) AS share_of_day,
+       d.constituents
+FROM idx_aggregate a
+JOIN (SELECT anomesdia, ingestion_type, index_code, count(DISTINCT codigo) AS constituents
+      FROM idx_detail GROUP BY anomesdia, ingestion_type, index_code) d
+  USING (anomesdia, ingestion_type, index_code)
+"""
+
+
+def expose_tables(spark: SparkSession, detail: DataFrame, aggregate_rows: DataFrame) -> None:
+    """Register the detail and aggregate tables as ``idx_detail`` and ``idx_aggregate`` for SQL."""
+    detail.createOrReplaceTempView("idx_detail")
+    aggregate_rows.createOrReplaceTempView("idx_aggregate")
+
+
+def sql_over_tables(spark, d):
+    detail = _detail(spark, d)
+    expose_tables(spark, detail, aggregate.quantity_by_index(detail))
+    return spark.sql(ANALYST_SQL)

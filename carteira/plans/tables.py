@@ -83,9 +83,11 @@ def replace_partitions(df: DataFrame, name: str) -> None:
     """Overwrite exactly the partitions of ``name`` present in ``df``.
 
     Columns are bound by name in table order (missing ones as typed nulls,
-    extras dropped).  Rows are rebalanced on the partition keys first so each
-    partition is written by few tasks (few files), with skewed partitions
-    split by adaptive execution.
+    extras dropped).  Rows are hashed on the partition keys into a fixed
+    number of tasks (at least the cluster's parallelism), so each table
+    partition is written by exactly one task as one file, and the many small
+    table partitions are written in parallel rather than coalesced into one
+    task.  A table partition is one snapshot, so no task gets an unbounded share.
     """
     spark = df.sparkSession
     schema = {f.name: f.dataType for f in spark.table(name).schema.fields}
@@ -94,7 +96,8 @@ def replace_partitions(df: DataFrame, name: str) -> None:
     selected = df.select(
         *[(F.col(c) if c in df.columns else F.lit(None)).cast(schema[c]).alias(c) for c in cols]
     )
-    selected.hint("rebalance", *parts).write.insertInto(name, overwrite=True)
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    selected.repartition(tasks, *parts).write.insertInto(name, overwrite=True)
 
 
 def write_by_path(df: DataFrame, spec: TableSpec, path: str) -> None:
