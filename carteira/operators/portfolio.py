@@ -306,9 +306,10 @@ WHERE weight IS NOT NULL GROUP BY ALL
 
 def weight_drift(detail: DataFrame) -> DataFrame:
     """Day-over-day weight change of tickers weighted on both consecutive loaded days."""
+    # every loaded day counts in the day series, even one whose weights are all null
     vals = snapshot_values(daily_rows(detail), ["index_code", "anomesdia"]).select(
         "index_code", "anomesdia", "codigo", "weight"
-    ).filter(F.col("weight").isNotNull())
+    )
     pairs = consecutive_pairs(vals, ["index_code"], ["weight"])
     return pairs.filter(F.col("weight").isNotNull() & F.col("prev_weight").isNotNull()).select(
         "index_code", "anomesdia", "prev_anomesdia", "codigo", "prev_weight", "weight",
@@ -333,7 +334,7 @@ def quantity_changes(detail: DataFrame) -> DataFrame:
     """Tickers whose theoretical quantity differs between consecutive loaded days."""
     vals = snapshot_values(daily_rows(detail), ["index_code", "anomesdia"]).select(
         "index_code", "anomesdia", "codigo", "qtde"
-    ).filter(F.col("qtde").isNotNull())
+    )
     pairs = consecutive_pairs(vals, ["index_code"], ["qtde"])
     return pairs.filter(
         F.col("qtde").isNotNull() & F.col("prev_qtde").isNotNull() & (F.col("qtde") != F.col("prev_qtde"))
