@@ -467,7 +467,7 @@ def membership_forecast(spark, d):
     from carteira.operators.insights import membership_forecast as forecast
 
     result, metrics = forecast(_detail(spark, d))
-    return result.withColumns({k: F.lit(v) for k, v in metrics.items()})
+    return result.withColumns({k: F.lit(v).cast("double") for k, v in metrics.items()})
 
 
 # Example analyst query over the exposed tables: each index's share of the

@@ -164,13 +164,14 @@ def membership_features(detail: DataFrame, horizon: int = 20) -> DataFrame:
 FEATURES = ["in_daily", "in_quarter", "daily_weight", "quarter_weight", "days_in_daily", "recent_daily", "weight_rank"]
 
 
-def membership_forecast(detail: DataFrame, horizon: int = 20, holdout_days: int = 60) -> tuple[DataFrame, dict]:
+def membership_forecast(detail: DataFrame, horizon: int = 20, holdout_share: float = 0.2) -> tuple[DataFrame, dict]:
     """Forecast each ticker's membership of an index ``horizon`` loaded days
     ahead from daily and theoretical (quarter) snapshots.
 
     A logistic regression (Spark ML, trained on the executors) learns from
-    every labelled day except the last ``holdout_days`` of each index, which
-    measure held-out accuracy.  The forecast is made for each index's latest
+    the earlier labelled days of each index; the last ``holdout_share`` of
+    them measure held-out accuracy.  With no labelled day (too short a
+    history) no model is fitted and probabilities are null.  The forecast is made for each index's latest
     loaded day: ``change`` is ``enter`` for a predicted member not in today's
     daily portfolio, ``leave`` for the reverse, else ``stay`` or ``out``.
     Returns the forecast and the held-out metrics.
@@ -184,8 +185,17 @@ def membership_forecast(detail: DataFrame, horizon: int = 20, holdout_days: int
     last = Window.partitionBy("index_code")
     data = data.withColumn("_last_labelled", F.max(F.when(F.col("member_later").isNotNull(), F.col("day_no"))).over(last))
     labelled = data.filter(F.col("member_later").isNotNull())
-    train = labelled.filter(F.col("day_no") <= F.col("_last_labelled") - holdout_days)
-    test = labelled.filter(F.col("day_no") > F.col("_last_labelled") - holdout_days)
+    cut = F.col("_last_labelled") * (1 - holdout_share)
+    train = labelled.filter(F.col("day_no") <= cut)
+    test = labelled.filter(F.col("day_no") > cut)
+    latest = data.withColumn("_max_day", F.max("day_no").over(last)).filter(F.col("day_no") == F.col("_max_day"))
+    if train.limit(1).count() == 0 or test.limit(1).count() == 0:
+        empty = latest.select(
+            "index_code", "anomesdia", "codigo", "in_daily", "in_quarter",
+            F.lit(None).cast("double").alias("p_member"), F.lit(None).cast("int").alias("predicted_member"),
+            F.lit(None).cast("string").alias("change"),
+        )
+        return empty, {"holdout_auc": None, "holdout_accuracy": None, "baseline_accuracy": None}
     pipe = Pipeline(
         stages=[
             VectorAssembler(inputCols=FEATURES, outputCol="features"),
@@ -197,7 +207,6 @@ def membership_forecast(detail: DataFrame, horizon: int = 20, holdout_days: int
     auc = BinaryClassificationEvaluator(labelCol="member_later", rawPredictionCol="rawPrediction").evaluate(scored)
     acc = scored.select(F.avg((F.col("prediction") == F.col("member_later")).cast("double"))).first()[0]
     base = test.select(F.avg((F.col("in_daily").cast("double") == F.col("member_later")).cast("double"))).first()[0]
-    latest = data.withColumn("_max_day", F.max("day_no").over(last)).filter(F.col("day_no") == F.col("_max_day"))
     from pyspark.ml.functions import vector_to_array
 
     forecast = model.transform(latest).select(
