@@ -122,6 +122,23 @@ def late_file_report(objects: DataFrame) -> DataFrame:
     return out.filter(F.col("days_late") > 0)
 
 
+LATE_FILE_REPORT_SQL = """
+WITH f AS (
+  SELECT file_id, object_key, landed_at,
+         regexp_extract(object_key, '^raw/[^/]+/([0-9]{8})_raw_file\\.csv$', 1) AS flat_day,
+         regexp_extract(object_key, '^raw/[^/]+/([0-9]{8})_raw_file/run=[^/]+/[^/]*\\.csv$', 1) AS part_day
+  FROM landed_files),
+d AS (
+  SELECT file_id, object_key, CASE WHEN flat_day <> '' THEN flat_day ELSE part_day END AS name_day,
+         CAST(timezone('America/Sao_Paulo', landed_at) AS DATE) AS landed_date
+  FROM f WHERE flat_day <> '' OR part_day <> '')
+SELECT file_id, object_key, name_day, strftime(landed_date, '%Y%m%d') AS landed_day,
+       CAST(date_diff('day', CAST(strptime(name_day, '%Y%m%d') AS DATE), landed_date) AS INTEGER) AS days_late
+FROM d
+WHERE landed_date > CAST(strptime(name_day, '%Y%m%d') AS DATE)
+"""
+
+
 def latest_run_per_partition(objects: DataFrame) -> DataFrame:
     """For every (index, day, type), each run that has rows of that type, and the winner."""
     lines = snapshot_lines(objects)
