@@ -47,20 +47,27 @@ def _small_star(edges: DataFrame) -> DataFrame:
     )
 
 
+def _signature(edges: DataFrame) -> tuple:
+    """Edge count and an order-free 128-bit sum of edge hashes; equal sets have equal signatures."""
+    wide = "decimal(38,0)"
+    return tuple(edges.agg(
+        F.count("*"),
+        F.sum(F.xxhash64("u", "v").cast(wide)),
+        F.sum(F.xxhash64(F.lit(1), "v", "u").cast(wide)),
+    ).first())
+
+
 def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_rounds: int = 200) -> DataFrame:
     """``edges(u, v)`` -> ``(node, component)`` where component is the smallest
     node of its component.  ``nodes(node)`` adds isolated nodes as their own
     component.  Node values must be orderable (strings compare by code point).
     """
     current = cut_lineage(edges.select("u", "v").filter(F.col("u") != F.col("v")).distinct())
+    seen = _signature(current)
     for _ in range(max_rounds):
-        after_large = cut_lineage(_large_star(current))
-        after_small = cut_lineage(_small_star(after_large))
-        changed = (
-            after_small.exceptAll(current).limit(1).count() + current.exceptAll(after_small).limit(1).count()
-        )
-        current = after_small
-        if changed == 0:
+        current = cut_lineage(_small_star(_large_star(current)))
+        before, seen = seen, _signature(current)
+        if seen == before:
             break
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

@@ -1,8 +1,10 @@
 """Session helpers: shared work folders and table loading.
 
 Lineage is cut and job state (stream checkpoints, staged tables) is kept under
-the shared folder named by ``spark.checkpoint.dir``.  Only when that setting is
-absent (local runs, tests) is a fresh temporary folder chosen and recorded.
+the shared folder named by ``spark.checkpoint.dir``.  A session that runs on
+this machine alone may leave the setting out and gets a fresh temporary
+folder; on a cluster a missing setting is an error, because executors could
+not see such a folder.
 """
 
 from __future__ import annotations
@@ -18,13 +20,14 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and staged tables of this session."""
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="carteira-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(os.path.join(root, "rdd"))
+        sc.setCheckpointDir(root)
     return root
 
 
@@ -51,3 +54,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet under the shared root and read it back.
+
+    Later readers start from the files, so the rows are computed once, survive
+    lost executors, and have a size that Spark knows when it plans joins.
+    """
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
