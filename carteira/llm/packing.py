@@ -13,9 +13,9 @@ of open pieces, so nothing is shuffled and memory doesn't grow with the table.
 
 from __future__ import annotations
 
+import base64
 import os
-import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -23,42 +23,30 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TOKENIZER_FILE = "byte_bpe_50k.json"
+#: A byte-level BPE vocabulary: a line per token with its bytes in base 64 and its id.
+RANKS_FILE = "byte_bpe_50k.tiktoken"
 
-#: A word with the space before it, or white space up to the next word.  A
-#: byte-level BPE never merges across these borders, so units encode alone.
-#: (Python counts \\x1c-\\x1f as white space, the tokenizer doesn't.)
-UNIT = re.compile(r" ?[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+(?![\S\x1c-\x1f])|[^\S\x1c-\x1f]+")
+#: How this vocabulary cuts a text into words before merging bytes.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Sequence numbers of one task start at its partition number times this.
 SEQUENCES_PER_TASK = 1 << 33
 
 
-def tokenizer_text(path: str | None = None) -> str:
-    """The tokenizer's JSON; by default the file in the folder TOKENIZER_DIR."""
-    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as f:
+def read_ranks(path: str | None = None) -> bytes:
+    """The vocabulary file; by default the one in the folder TOKENIZER_DIR."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE), "rb") as f:
         return f.read()
 
 
-class Encoder(dict):
-    """Token ids of texts as little-endian 32-bit bytes; remembers words."""
+def encoder(ranks: bytes, pattern: str = PATTERN) -> Callable[[str], bytes]:
+    """A function from a text to its token ids, as little-endian 32-bit bytes."""
+    import tiktoken
 
-    def __init__(self, tokenizer: str, most_words: int = 400_000):
-        from tokenizers import Tokenizer
-
-        super().__init__()
-        self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.encode_special_tokens = True  # their strings are ordinary text here
-        self.most_words = most_words
-
-    def __missing__(self, unit: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(unit, add_special_tokens=False).ids, "<u4").tobytes()
-        if len(unit) <= 64 and len(self) < self.most_words:
-            self[unit] = ids
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, UNIT.findall(text)))
+    lines = (line.split() for line in ranks.splitlines())
+    merges = {base64.b64decode(token): int(rank) for token, rank in lines}
+    encoding = tiktoken.Encoding("texts", pat_str=pattern, mergeable_ranks=merges, special_tokens={})
+    return lambda text: np.fromiter(encoding.encode_ordinary(text), "<u4").tobytes()
 
 
 class Piece:
@@ -138,7 +126,7 @@ def pack_texts(
     id_col: str = "doc_id",
     text_col: str = "text",
     prompt_col: str | None = None,
-    tokenizer: str | None = None,
+    ranks: bytes | None = None,
     end_id: int = 1,
     max_tokens: int = 2048,
     max_texts: int = 512,
@@ -155,14 +143,14 @@ def pack_texts(
     sequence).  Each token is in exactly one piece.  Sequences are full, or
     have a power of two as their length, so none needs padding.
 
-    ``tokenizer`` is the JSON of a byte-level BPE tokenizer.  Null and empty
+    ``ranks`` is the content of a vocabulary file.  Null and empty
     texts have the end token alone.  Repeated rows are packed as often as they
     occur.  Other columns are ignored; an empty table gives no rows.
     """
     limits = (max_tokens, max_texts, max_loss_tokens or max_tokens)
     if min(limits) < 1:
         raise ValueError(f"limits must be positive: {limits}")
-    spec = texts.sparkSession.sparkContext.broadcast(tokenizer or tokenizer_text())
+    spec = texts.sparkSession.sparkContext.broadcast(ranks or read_ranks())
     end = np.array([end_id], "<u4").tobytes()
     names = ["key", "start", "length", "ids", "doc_tokens", "loss_tokens", "sequence_id", "offset"]
 
@@ -177,7 +165,7 @@ def pack_texts(
         return pd.DataFrame(out, columns=names), number
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, pool = Encoder(spec.value), []
+        encode, pool = encoder(spec.value), []
         number = TaskContext.get().partitionId() * SEQUENCES_PER_TASK
 
         def sequences(last: bool) -> Iterator[list[Piece]]:
@@ -187,8 +175,8 @@ def pack_texts(
 
         for batch in batches:
             for key, prompt, text in zip(batch["key"], batch["prompt"], batch["text"], strict=True):
-                before = encoder.encode(prompt)
-                ids = before + encoder.encode(text) + end
+                before = encode(prompt)
+                ids = before + encode(text) + end
                 rest = Piece(key, 0, ids, len(before) // 4, len(ids) // 4)
                 full = []
                 while len(rest) > max_tokens:

@@ -1,4 +1,7 @@
-"""Packing: an exact round trip, the limits, and no padding."""
+"""Packing: an exact round trip, the limits, and no padding.
+
+Token ids are compared with another library's for the same vocabulary.
+"""
 
 import os
 import zlib
@@ -12,7 +15,7 @@ from carteira.llm import packing
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    t = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE))
+    t = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     t.encode_special_tokens = True
     return t
 
