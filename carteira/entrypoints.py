@@ -17,8 +17,9 @@ from carteira.operators.snapshots import DETAIL_COLUMNS, SNAPSHOT
 from carteira.plans import aggregate_job as agg_job
 from carteira.plans import detail_job as det_job
 from carteira.plans import snapshot_job as snap_job
-from carteira.plans.tables import DETAIL_SPEC, publish, recover_partitions, replace_partitions, write_by_path
+from carteira.plans.tables import DETAIL_SPEC, recover_partitions, replace_partitions, write_by_path
 from carteira.session import read_table
+from carteira.sources.landed import snapshot_files
 from carteira.sources.html_pages import extract_tables, table_rows
 from carteira.streaming import ingest as stream_ingest
 from carteira.streaming import monitors
@@ -261,7 +262,9 @@ def header_variants(spark, d):
 
 
 def conform_to_catalog(spark, d):
-    return files.conform_to_catalog(_landed(spark, d), read_table(spark, d, "catalog_columns"))
+    """Snapshot lines in the legacy table's types; of its columns, those that snapshots can hold."""
+    typed = files.conform_to_catalog(_landed(spark, d), read_table(spark, d, "catalog_columns"))
+    return typed.drop("loaded", "ref_date", "tags")
 
 
 def file_inventory(spark, d):
@@ -299,6 +302,18 @@ def detail_job(spark, d):
     return spark.table(detail).select(*DETAIL_COLUMNS)
 
 
+def load_objects_by_path(spark, d):
+    """Load every snapshot object by its key into the legacy table that the catalog describes."""
+    ws = Workspace(spark, "load_objects")
+    landed, catalog = _landed(spark, d), read_table(spark, d, "catalog_columns")
+    keys = snapshot_files(landed).select("object_key").distinct()
+    target = f"{ws.database}.idx_detail_legacy"
+    det_job.load_objects_by_path(
+        spark, landed, keys, catalog, "idx_detail_legacy", target, ws.path("tables", "idx_detail_legacy")
+    )
+    return spark.table(target)
+
+
 def _published_detail(spark, d, ws: Workspace) -> str:
     detail = ws.detail_table()
     replace_partitions(_detail(spark, d), detail)
@@ -320,7 +335,7 @@ def rebuild_aggregate_table(spark, d):
 
 
 def order_by_day(spark, d):
-    return aggregate.order_by_day(rebuild_aggregate_table(spark, d))
+    return aggregate.order_by_day(aggregate.quantity_by_index(_detail(spark, d)))
 
 
 def quantity_by_type_and_day(spark, d):

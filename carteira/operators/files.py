@@ -188,8 +188,8 @@ def spark_type(catalog_type: str) -> str:
 def conform_to_catalog(objects: DataFrame, catalog_columns: DataFrame, table: str = "idx_detail_legacy") -> DataFrame:
     """Snapshot lines (all runs) cast to the catalog types of ``table``.
 
-    Only non-partition catalog columns present in some file are cast, matched
-    case-sensitively; a column missing from a file is null in its rows.
+    All non-partition catalog columns are given, matched case-sensitively; a
+    column missing from a file is null in its rows.
     Quantity and weight go through the pt-BR parsers first; every cast is a
     try-cast, so bad text becomes null.  The partition key ingestion_type is
     passed through as text.
@@ -199,13 +199,10 @@ def conform_to_catalog(objects: DataFrame, catalog_columns: DataFrame, table: st
         .orderBy("ordinal").select("column_name", "column_type").collect()
     )
     files = with_headers(snapshot_files(objects))
-    present = {r["n"] for r in files.select(F.explode("names").alias("n")).distinct().collect()}
     lines = explode_lines(files)
     cols = []
     for row in spec:
         name, ctype = row["column_name"], spark_type(row["column_type"])
-        if name not in present:
-            continue
         text = F.get(F.col("fields"), (F.array_position("names", F.lit(name)) - 1).cast("int"))
         if name == "qtde_teorica":
             value = parse_grouped_integer(text).try_cast(ctype)

@@ -9,7 +9,6 @@ whatever the session's setting.  An empty input replaces nothing.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -111,14 +110,3 @@ def recover_partitions(spark: SparkSession, name: str) -> None:
     Errors propagate: a failed recovery fails the job.
     """
     spark.catalog.recoverPartitions(name)
-
-
-def publish(df: DataFrame, spark: SparkSession, name: str, spec: TableSpec, location: str) -> DataFrame:
-    """Create ``name`` at ``location`` and load ``df`` into it; returns the table."""
-    create_table(spark, name, spec, location)
-    replace_partitions(df, name)
-    return spark.table(name)
-
-
-def table_location(root: str, name: str) -> str:
-    return os.path.join(root, name.replace(".", "/"))

@@ -138,8 +138,14 @@ def winning_lines(lines: DataFrame) -> DataFrame:
     ).drop("win_order")
 
 
+#: The key of a snapshot object inside any path to it.
+_SNAPSHOT_KEY = r"(?:^|/)(raw/[^/]+/[0-9]{8}_raw_file(?:[.]csv|/run=[^/]+/[^/]+))$"
+
+
 def objects_from_files(spark: SparkSession, root: str, bucket: str = "local") -> DataFrame:
-    """Read every object under ``root`` as one text row, keyed relative to ``root``.
+    """Read every object at or under ``root`` as one text row.
+
+    Snapshot objects keep their key ``raw/...``; others are keyed relative to ``root``.
 
     Gives the landed-object schema (file_id, bucket, object_key, landed_at,
     size_bytes, body) so that files written by Spark can be loaded like
@@ -162,7 +168,7 @@ def objects_from_files(spark: SparkSession, root: str, bucket: str = "local") ->
     return df.select(
         F.xxhash64("path").alias("file_id"),
         F.lit(bucket).alias("bucket"),
-        rel.alias("object_key"),
+        F.coalesce(F.nullif(F.regexp_extract("path", _SNAPSHOT_KEY, 1), F.lit("")), rel).alias("object_key"),
         "landed_at",
         "size_bytes",
         "body",
