@@ -39,10 +39,15 @@ def approx_weight_quantiles(detail: DataFrame, accuracy: int = 10_000) -> DataFr
 
 
 def sample_audit_rows(detail: DataFrame, seed: int = 42, fraction: float = 0.01) -> DataFrame:
-    """Each row kept independently with probability ``fraction`` (Bernoulli
-    sampling, so every index is sampled at the same rate); the same seed and
-    input give the same rows."""
-    return detail.filter(F.rand(seed) < fraction)
+    """Each row kept with probability ``fraction``, so every index is sampled at the same rate.
+
+    A hash of the seed, the row and the number of its copy decides, so the same
+    seed and rows give the same sample however the rows are stored.
+    """
+    copies = detail.groupBy(*detail.columns).agg(F.count("*").alias("_copies"))
+    numbered = copies.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    share = F.pmod(F.xxhash64(F.lit(seed), "_copy", *detail.columns), F.lit(1_000_000)) / 1_000_000
+    return numbered.filter(share < fraction).select(*detail.columns)
 
 
 def approx_frequent_tickers(detail: DataFrame, support: float = 0.02) -> DataFrame:
