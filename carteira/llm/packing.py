@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
 #: How this vocabulary cuts a text into words before merging bytes.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
 #: Sequence numbers of one task start at its partition number times this.
 SEQUENCES_PER_TASK = 1 << 33
@@ -82,25 +82,31 @@ def fill_sequences(pool: list[Piece], limits: tuple[int, int, int], last: bool)
 
     With ``last`` the pool is emptied and the final sequence may be short.
     """
-    most = np.array(limits, float)
-    need = np.array([p.demand() for p in pool], float).reshape(-1, 3)
-    open_, tokens = np.ones(len(pool), bool), sum(map(len, pool))
-    while open_.any() and (last or tokens >= limits[0]):
-        free, chosen = most.copy(), []
-        while (fits := open_ & (need <= free).all(axis=1)).any():
-            best = int(np.where(fits, (need / most) @ (free / most), -1.0).argmax())
-            chosen.append(pool[best])
-            open_[best] = False
-            free -= need[best]
-        if free[0] and free[1] and open_.any():
-            longest = int(np.where(open_, need[:, 0], -1.0).argmax())
-            if n := pool[longest].fitting(int(free[0]), int(free[2])):
-                head, pool[longest] = pool[longest].cut(n)
-                need[longest] = pool[longest].demand()
-                chosen.append(head)
-        tokens -= sum(map(len, chosen))
+    most_tokens, most_texts, most_loss = limits
+    tokens, _, loss = (np.array(x, float) for x in zip(*[p.demand() for p in pool], strict=True))
+    left = tokens.sum()
+    while left and (last or left >= most_tokens):
+        room, texts, loss_room, chosen = most_tokens, most_texts, most_loss, []
+        while texts and room:
+            # the number of texts is one for each piece, so it doesn't tell them apart
+            value = tokens * (room / most_tokens**2) + loss * (loss_room / most_loss**2)
+            best = int(np.where((tokens <= room) & (loss <= loss_room), value, -1.0).argmax())
+            piece = pool[best]
+            if tokens[best] > room or loss[best] > loss_room:  # nothing fits whole
+                best = int(np.where(tokens < np.inf, tokens, -1.0).argmax())
+                piece = pool[best]
+                n = piece.fitting(room, loss_room) if tokens[best] < np.inf else 0
+                if n:
+                    piece, pool[best] = piece.cut(n)
+                    tokens[best], _, loss[best] = pool[best].demand()
+                    chosen.append(piece)
+                break
+            chosen.append(piece)
+            tokens[best] = np.inf  # taken
+            room, texts, loss_room = room - len(piece), texts - 1, loss_room - int(loss[best])
+        left -= sum(map(len, chosen))
         yield chosen
-    pool[:] = [p for p, left in zip(pool, open_, strict=True) if left]
+    pool[:] = [pool[i] for i in np.flatnonzero(tokens < np.inf)]
 
 
 def without_padding(pieces: list[Piece], max_tokens: int) -> Iterator[list[Piece]]:
