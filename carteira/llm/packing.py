@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -33,6 +33,10 @@ PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$
 SEQUENCES_PER_TASK = 1 << 33
 
 
+#: Sequences handed to Spark at a time: few enough for memory, as each frame has its cost.
+SEQUENCES_PER_FRAME = 1000
+
+
 def read_ranks(path: str | None = None) -> bytes:
     """The vocabulary file; by default the one in the folder TOKENIZER_DIR."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE), "rb") as f:
@@ -160,7 +164,7 @@ def pack_texts(
     end = np.array([end_id], "<u4").tobytes()
     names = ["key", "start", "length", "ids", "doc_tokens", "loss_tokens", "sequence_id", "offset"]
 
-    def rows(sequences: Iterator[list[Piece]], number: int) -> tuple[pd.DataFrame, int]:
+    def rows(sequences: Iterable[list[Piece]], number: int) -> tuple[pd.DataFrame, int]:
         out = []
         for sequence in sequences:
             at = 0
@@ -179,22 +183,24 @@ def pack_texts(
                 whole = sum(map(len, sequence)) == max_tokens
                 yield from [sequence] if whole else without_padding(sequence, max_tokens)
 
+        full: list[list[Piece]] = []
         for batch in batches:
             for key, prompt, text in zip(batch["key"], batch["prompt"], batch["text"], strict=True):
                 before = encode(prompt)
                 ids = before + encode(text) + end
                 rest = Piece(key, 0, ids, len(before) // 4, len(ids) // 4)
-                full = []
                 while len(rest) > max_tokens:
                     head, rest = rest.cut(rest.fitting(max_tokens, limits[2]))
-                    full.append(head)
-                if full:
-                    made, number = rows((s for p in full for s in without_padding([p], max_tokens)), number)
-                    yield made
+                    full += without_padding([head], max_tokens)
                 pool.append(rest)
                 if len(pool) >= pool_size:
-                    made, number = rows(sequences(last=False), number)
+                    full += sequences(last=False)
+                if len(full) >= SEQUENCES_PER_FRAME:
+                    made, number = rows(full, number)
+                    full = []
                     yield made
+        made, number = rows(full, number)
+        yield made
         while pool:
             made, number = rows(sequences(last=True), number)
             yield made
