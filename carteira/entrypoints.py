@@ -12,13 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carteira.functions.dates import local_day_key, month_of
-from carteira.operators import aggregate, approx, arrivals, files, history, pages, portfolio, quality
+from carteira.operators import (
+    aggregate, approx, arrivals, files, history, notices, pages, portfolio, quality, restatements,
+)
 from carteira.operators.snapshots import DETAIL_COLUMNS, SNAPSHOT
 from carteira.plans import aggregate_job as agg_job
 from carteira.plans import detail_job as det_job
 from carteira.plans import snapshot_job as snap_job
 from carteira.plans.tables import DETAIL_SPEC, recover_partitions, replace_partitions, write_by_path
-from carteira.session import read_table
+from carteira.session import cut_lineage, read_table
 from carteira.sources.landed import snapshot_files
 from carteira.sources.html_pages import extract_tables, table_rows
 from carteira.streaming import ingest as stream_ingest
@@ -117,9 +119,9 @@ def security_history_scd2(spark, d):
     """Build the name history, then merge it into a history table in two steps
     (all days but the last, then the last) to exercise the merge."""
     detail = _detail(spark, d)
-    names = history.daily_names(detail).checkpoint(eager=True)
+    names = cut_lineage(history.daily_names(detail))
     last = _latest_day(detail)
-    first = history._versions(names.filter(F.col("anomesdia") < last))
+    first = history.name_versions(names.filter(F.col("anomesdia") < last))
     merged = history.merge_security_history(first, names.filter(F.col("anomesdia") >= last))
     return merged.select("codigo", "acao", "valid_from", "valid_to", "is_current")
 
@@ -128,6 +130,14 @@ def ticker_identity_groups(spark, d):
     return history.ticker_identity_groups(_detail(spark, d))
 
 
+def rebalance_calendar(spark, d):
+    return notices.rebalance_calendar(read_table(spark, d, "index_notices"), _detail(spark, d))
+
+
+def adjusted_quantity_history(spark, d):
+    return notices.adjusted_quantity_history(_detail(spark, d), read_table(spark, d, "index_notices"))
+
+
 # ------------------------------------------------------------- quality reports
 
 
@@ -281,9 +291,17 @@ def latest_run_per_partition(spark, d):
 
 def quarantine_bad_rows(spark, d):
     ws = Workspace(spark, "quarantine")
-    bad = files.quarantine_bad_rows(_landed(spark, d))
-    bad.write.parquet(ws.path("quarantine"))
-    return spark.read.parquet(ws.path("quarantine"))
+    quarantine = f"{ws.database}.quarantine"
+    det_job.load_valid_lines(spark, _landed(spark, d), quarantine, ws.detail_table())
+    return spark.table(quarantine)
+
+
+def restatement_history(spark, d):
+    return restatements.restatement_history(_landed(spark, d))
+
+
+def stage_reconciliation(spark, d):
+    return restatements.stage_reconciliation(_pages(spark, d), _landed(spark, d), _detail(spark, d))
 
 
 def late_arrival_monitor(spark, d):

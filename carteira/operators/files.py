@@ -155,17 +155,21 @@ def latest_run_per_partition(objects: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_bad_rows(objects: DataFrame) -> DataFrame:
-    """Snapshot lines (all runs) whose quantity, weight or ticker is unusable, with reasons."""
-    lines = snapshot_lines(objects, reject_collisions=False)
+def with_faults(lines: DataFrame) -> DataFrame:
+    """Snapshot lines with ``reasons``: which of quantity, weight and ticker are unusable (empty if none)."""
     bad_qtde = F.col("qtde_teorica").isNotNull() & parse_grouped_integer("qtde_teorica").isNull()
     bad_weight = F.col("percentual_participacao").isNotNull() & parse_decimal_comma("percentual_participacao").isNull()
     bad_ticker = F.col("codigo").isNull() | (F.regexp_replace("codigo", r"\s", "") == "")
     reasons = F.concat_ws(
         ",", F.when(bad_qtde, "quantity"), F.when(bad_weight, "weight"), F.when(bad_ticker, "ticker")
     )
-    return lines.filter(bad_qtde | bad_weight | bad_ticker).select(
-        "file_id", "line_no", "object_key", reasons.alias("reasons"),
+    return lines.withColumn("reasons", reasons)
+
+
+def quarantined(lines: DataFrame) -> DataFrame:
+    """The unusable ones of lines that :func:`with_faults` has judged."""
+    return lines.filter(F.col("reasons") != "").select(
+        "file_id", "line_no", "object_key", "reasons",
         F.col("qtde_teorica").alias("raw_qtde"), F.col("percentual_participacao").alias("raw_weight"),
     )
 

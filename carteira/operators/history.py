@@ -15,18 +15,21 @@ def daily_names(detail: DataFrame) -> DataFrame:
     return named.groupBy("codigo", "anomesdia").agg(F.max("acao").alias("acao"))
 
 
-def _versions(days: DataFrame) -> DataFrame:
-    """Day names -> versions: maximal runs of consecutive days with one name."""
+def name_versions(days: DataFrame) -> DataFrame:
+    """Day names -> versions: maximal runs of consecutive days with one name.
+
+    ``last_day`` is the last day on which a version's name was seen.
+    """
     w = Window.partitionBy("codigo").orderBy("anomesdia")
     flagged = days.withColumn(
         "_new", F.coalesce(F.lag("acao").over(w) != F.col("acao"), F.lit(True)).cast("int")
     ).withColumn("_version", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     versions = flagged.groupBy("codigo", "_version").agg(
-        F.first("acao").alias("acao"), F.min("anomesdia").alias("valid_from")
+        F.first("acao").alias("acao"), F.min("anomesdia").alias("valid_from"), F.max("anomesdia").alias("last_day")
     )
     nxt = Window.partitionBy("codigo").orderBy("valid_from")
     return versions.select(
-        "codigo", "acao", "valid_from", F.lead("valid_from").over(nxt).alias("valid_to")
+        "codigo", "acao", "valid_from", F.lead("valid_from").over(nxt).alias("valid_to"), "last_day"
     ).withColumn("is_current", F.col("valid_to").isNull())
 
 
@@ -36,7 +39,7 @@ def security_history(detail: DataFrame) -> DataFrame:
     A window per ticker orders its days (bounded by the calendar); a name
     that returns later opens a new version.
     """
-    return _versions(daily_names(detail))
+    return name_versions(daily_names(detail))
 
 
 def merge_security_history(history: DataFrame, new_days: DataFrame) -> DataFrame:
@@ -46,18 +49,12 @@ def merge_security_history(history: DataFrame, new_days: DataFrame) -> DataFrame
     known day change nothing, so re-running with the same days is a no-op.
     """
     current = history.filter(F.col("is_current"))
-    closed = history.filter(~F.col("is_current"))
-    last_known = current.select("codigo", F.col("valid_from").alias("_from"), F.col("acao").alias("_name"))
-    # the latest day already covered is the current version's start or any later
-    # day already merged; new days are those after the ticker's current version start
-    fresh = new_days.join(last_known, "codigo", "left").filter(
-        F.col("_from").isNull() | (F.col("anomesdia") > F.col("_from"))
+    covered = current.select("codigo", F.col("last_day").alias("covered_to"))
+    fresh = new_days.join(covered, "codigo", "left").filter(
+        F.col("covered_to").isNull() | (F.col("anomesdia") > F.col("covered_to"))
     ).select("codigo", "anomesdia", "acao")
-    seed = current.select("codigo", F.col("valid_from").alias("anomesdia"), "acao")
-    touched = fresh.select("codigo").distinct()
-    rebuilt = _versions(seed.join(touched, "codigo", "left_semi").unionByName(fresh))
-    untouched_current = current.join(touched, "codigo", "left_anti")
-    return closed.unionByName(untouched_current).unionByName(rebuilt)
+    known = current.select("codigo", F.explode(F.array("valid_from", "last_day")).alias("anomesdia"), "acao")
+    return history.filter(~F.col("is_current")).unionByName(name_versions(known.unionByName(fresh)))
 
 
 def ticker_identity_groups(detail: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from carteira.operators.graph import connected_components
 from carteira.operators.portfolio import index_overlap
 from carteira.operators.snapshots import consecutive_pairs, daily_rows, series_days, snapshot_values
+from carteira.session import stage
 
 
 def index_similarity_clusters(detail: DataFrame, min_jaccard: float = 0.5, min_containment: float = 0.9) -> DataFrame:
@@ -77,7 +78,8 @@ def quantity_anomalies(detail: DataFrame, min_jump: float = 0.4, min_z: float =
     ``reverting_spike`` when the next day undoes it (typical of a bad scrape),
     ``decimal_shift`` when it is close to a power of ten (typical of a
     mis-parsed number), else ``unexplained``; a persistent jump in quantity
-    with a steady weight (a split) is not flagged.
+    with a steady weight (a split) is not flagged, where steady means that the
+    weight is known on both days and changes by less than ``min_jump``.
     """
     vals = snapshot_values(daily_rows(detail), ["index_code", "anomesdia"])
     pairs = consecutive_pairs(vals, ["index_code"], ["qtde", "weight"]).filter(
@@ -88,11 +90,11 @@ def quantity_anomalies(detail: DataFrame, min_jump: float = 0.4, min_z: float =
     keys = ["index_code", "anomesdia", "prev_anomesdia", "codigo"]
     changes = pairs.select(
         *keys, F.lit("quantity").alias("metric"), F.col("prev_qtde").cast("double").alias("prev_value"),
-        F.col("qtde").cast("double").alias("value"), q.alias("log_change"),
+        F.col("qtde").cast("double").alias("value"), q.alias("log_change"), w.alias("weight_change"),
     ).unionByName(
         pairs.select(
             *keys, F.lit("weight").alias("metric"), F.col("prev_weight").alias("prev_value"),
-            F.col("weight").alias("value"), w.alias("log_change"),
+            F.col("weight").alias("value"), w.alias("log_change"), w.alias("weight_change"),
         )
     ).filter(F.col("log_change").isNotNull())
     stats = changes.groupBy("index_code", "codigo", "metric").agg(
@@ -118,7 +120,8 @@ def quantity_anomalies(detail: DataFrame, min_jump: float = 0.4, min_z: float =
     )
     flagged = scored.filter((F.abs("log_change") >= min_jump) & (F.abs("robust_z") >= min_z)).withColumn("reason", reason)
     # a lasting quantity change with a steady weight is a corporate action, not an error
-    return flagged.filter(~((F.col("metric") == "quantity") & (F.col("reason") == "unexplained"))).select(
+    steady = F.coalesce(F.abs("weight_change") < min_jump, F.lit(False))
+    return flagged.filter(~((F.col("metric") == "quantity") & (F.col("reason") == "unexplained") & steady)).select(
         "index_code", "anomesdia", "prev_anomesdia", "codigo", "metric", "prev_value", "value",
         "log_change", "robust_z", "reason",
     )
@@ -181,14 +184,17 @@ def membership_forecast(detail: DataFrame, horizon: int = 20, holdout_share: flo
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
     from pyspark.ml.feature import VectorAssembler
 
-    data = membership_features(detail, horizon)
-    last = Window.partitionBy("index_code")
-    data = data.withColumn("_last_labelled", F.max(F.when(F.col("member_later").isNotNull(), F.col("day_no"))).over(last))
+    data = stage(membership_features(detail, horizon), "membership_features")
+    ends = data.groupBy("index_code").agg(
+        F.max(F.when(F.col("member_later").isNotNull(), F.col("day_no"))).alias("_last_labelled"),
+        F.max("day_no").alias("_max_day"),
+    )
+    data = data.join(ends, "index_code")
     labelled = data.filter(F.col("member_later").isNotNull())
     cut = F.col("_last_labelled") * (1 - holdout_share)
     train = labelled.filter(F.col("day_no") <= cut)
     test = labelled.filter(F.col("day_no") > cut)
-    latest = data.withColumn("_max_day", F.max("day_no").over(last)).filter(F.col("day_no") == F.col("_max_day"))
+    latest = data.filter(F.col("day_no") == F.col("_max_day"))
     if train.limit(1).count() == 0 or test.limit(1).count() == 0:
         empty = latest.select(
             "index_code", "anomesdia", "codigo", "in_daily", "in_quarter",

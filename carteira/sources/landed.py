@@ -106,7 +106,7 @@ def snapshot_lines(objects: DataFrame, reject_collisions: bool = True) -> DataFr
     lines = explode_lines(files)
     return lines.select(
         "file_id", "bucket", "object_key", "landed_at", "index_code", "name_day",
-        "run_kind", "run_ref", "run_order", "line_no",
+        "run_kind", "run_ref", "run_order", "collides", "line_no",
         *[bind_by_name(F.col("names"), F.col("fields"), c).alias(c) for c in LINE_COLUMNS],
     )
 
