@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carteira.functions.dates import local_day_key, month_of
+from carteira.functions.dates import local_day_key
 from carteira.operators import (
     aggregate, approx, arrivals, files, history, notices, pages, portfolio, quality, restatements,
 )
@@ -210,19 +210,7 @@ def local_day_key_report(spark, d):
 
 
 def scrape_run_health(spark, d):
-    p = _pages(spark, d)
-    rows, _ = pages.snapshot_rows(p)
-    good = rows.select("run_id").distinct().withColumn("_ok", F.lit(True))
-    runs = p.groupBy("run_id", "index_code").agg(
-        F.count("*").alias("_pages"), F.count_if(F.col("html").isNull()).alias("_failed_fetches")
-    )
-    per_run = runs.join(good, "run_id", "left")
-    return per_run.groupBy("index_code", month_of("run_id").alias("month")).agg(
-        F.countDistinct("run_id").alias("runs"),
-        F.count_if(F.col("_ok").isNull()).alias("failed_runs"),
-        F.sum("_pages").alias("pages"),
-        F.sum("_failed_fetches").alias("failed_fetches"),
-    )
+    return pages.scrape_run_health(_pages(spark, d))
 
 
 def snapshot_job(spark, d):
@@ -477,7 +465,8 @@ def notification_driven_ingest(spark, d):
     detail, agg = ws.detail_table(), ws.aggregate_table()
     msgs = read_table(spark, d, "arrival_messages")
     stream = spark.readStream.schema(msgs.schema).option("pathGlobFilter", "arrival_messages.parquet").parquet(d)
-    monitors.notification_driven_ingest(spark, stream, _landed(spark, d), ws.path("state"), detail, agg)
+    landed = stream_ingest.store_by_day(_landed(spark, d), ws.path("landed"))
+    monitors.notification_driven_ingest(spark, stream, landed, ws.path("state"), detail, agg)
     return spark.table(detail).select(*DETAIL_COLUMNS)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carteira.functions.numbers import parse_grouped_integer
-from carteira.operators.pages import snapshot_rows
+from carteira.operators.pages import page_tables, snapshot_rows
 from carteira.operators.snapshots import SNAPSHOT
 from carteira.sources.landed import snapshot_files, snapshot_lines
 
@@ -63,7 +63,7 @@ def stage_reconciliation(pages: DataFrame, objects: DataFrame, detail: DataFrame
     where all agree, else ``different``.  Each stage is reduced to one row per
     snapshot before the three meet.
     """
-    rows, _ = snapshot_rows(pages)
+    rows, _ = snapshot_rows(page_tables(pages))
     page_runs = rows.groupBy(*SNAPSHOT, "run_id").agg(*_totals(parse_grouped_integer("qtde_teorica")))
     stages = {
         "page": _newest(page_runs, "run_id"),
