@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carteira.llm.personal_data import spans_of
+from carteira.session import stage
 
 #: At least 16 characters of a token, with a digit among them.
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{16,}+"
@@ -97,7 +98,8 @@ def train(findings: DataFrame, label_col: str = "is_secret", max_rows: int = 20_
     usable = findings.filter(F.col("value").isNotNull() & F.col(label_col).isNotNull())
     usable = usable.fillna("", ["path", "before", "after"])
     sample = usable.orderBy(F.xxhash64("value", "before"), "value", "before", "after", "path").limit(max_rows)
-    rows = features(sample).select("features.*", F.col(label_col).cast("double").alias("label"))
+    # fitting reads its rows many times, so the findings are drawn once
+    rows = stage(features(sample).select("features.*", F.col(label_col).cast("double").alias("label")), "findings")
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="vector")
     forest = RandomForestClassifier(featuresCol="vector", labelCol="label", numTrees=trees, maxDepth=6, seed=7)
     return PipelineModel([assembler, forest.fit(assembler.transform(rows))])
