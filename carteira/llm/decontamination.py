@@ -5,7 +5,8 @@ placeholders, so a question keeps its template when its values are replaced.
 Windows of template words are hashed and joined; windows that line up in a
 document and a benchmark item are then checked as a whole.  A question with
 other values must still use them consistently: what was one value in the
-benchmark is one value in the document.
+benchmark is one value in the document.  Words that are copied as they are
+count whatever became of the values around them.
 
 A bitmap of fixed size, made from the benchmark's window hashes, tells the
 scan of the documents which windows can match at all.  Only those are joined.
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carteira.session import stage
@@ -36,10 +37,16 @@ NUMBER = re.compile(r"[#$€£+-]?\d[\d.,:/]*(%|[a-z]{0,3})")
 EDGES = "\"'`()[]{}<>«»“”‘’.,;:!?…*_~|"
 ENDS_SENTENCE = re.compile(r"[.!?:…][\"')\]»”’]*$")
 
-#: A word's code: 61 hash bits, and above them whether it is capitalised and ends a sentence.
-CAPITAL, STOP, HASH = 1 << 61, 1 << 62, (1 << 61) - 1
+#: A word's code: 59 hash bits, the placeholder it can become, and whether it is capitalised and ends a sentence.
+HASH, PLACEHOLDER, CAPITAL, STOP = (1 << 59) - 1, 59, 1 << 61, 1 << 62
 SLOT_NUMBER, SLOT_NAME, SLOT_UNIT = 1, 2, 3
 
+#: Ways to read a text, as ``readings`` lists them.
+READINGS = 3
+
+#: Texts are hashed together until they have so many words.
+WORDS_AT_A_TIME = 100_000
+
 BITMAP_BITS = 24
 FACTOR = 0x9E3779B97F4A7C15
 
@@ -50,71 +57,95 @@ class WordCodes(dict):
     def __missing__(self, word: str) -> int:
         bare = word.strip(EDGES)
         low = bare.lower()
+        code = max(4, xxhash.xxh3_64_intdigest(low.encode("utf-8", "surrogatepass")) & HASH)
         if NUMBER.fullmatch(low):
-            code = SLOT_NUMBER
+            code |= SLOT_NUMBER << PLACEHOLDER
         elif low in UNITS:
-            code = SLOT_UNIT
-        else:
-            code = max(4, xxhash.xxh3_64_intdigest(low.encode("utf-8", "surrogatepass")) & HASH)
-            code |= CAPITAL if bare[:1].isupper() else 0
+            code |= SLOT_UNIT << PLACEHOLDER
+        elif bare[:1].isupper():
+            code |= CAPITAL
         code |= STOP if ENDS_SENTENCE.search(word) else 0
         if len(self) < 500_000 and len(word) <= 64:
             self[word] = code
         return code
 
 
-def template(words: list[str], codes: WordCodes, names: bool = True) -> np.ndarray:
-    """A number for each word: small ones for placeholders, a hash for others.
+def readings(codes: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
+    """A number for each word in each way to read them: small ones for placeholders, a hash for others.
 
-    Capitalised words are names unless they start a sentence.
+    First each word stands for itself, then numbers and units are placeholders,
+    then also capitalised words inside a sentence.
     """
-    raw = np.fromiter(map(codes.__getitem__, words), np.int64, len(words))
-    out = raw & HASH
-    if names and len(raw):
-        out[1:][(raw[1:] & CAPITAL != 0) & (raw[:-1] & STOP == 0)] = SLOT_NAME
-    return out
+    words, kinds, capital = codes & HASH, codes >> PLACEHOLDER & 3, codes & CAPITAL != 0
+    values = np.where(kinds > 0, kinds, words)
+    return [words, values, np.where(capital & ~starts, SLOT_NAME, values)]
 
 
 def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
     """A 64-bit hash of each run of ``width`` numbers."""
     n = len(words) - width + 1
+    x = words.view(np.uint64)
+    x = x ^ (x >> np.uint64(29))
     total, factor = np.zeros(max(0, n), np.uint64), 1
     for j in range(width if n > 0 else 0):
         factor = factor * FACTOR % 2**64
-        x = words[j : j + n].view(np.uint64)
-        total += (x ^ (x >> np.uint64(29))) * np.uint64(factor)
+        total += x[j : j + n] * np.uint64(factor)
     return total ^ (total >> np.uint64(32))
 
 
-def windows(width: int, bitmap=None, both: bool = False):
-    """A function for mapInPandas from (id, text) to (id, at, hash, slots, n_words).
+def _parts(batch: pd.DataFrame) -> Iterator[tuple[list, list[str], np.ndarray]]:
+    """Ids, words and the bounds of each text in the words, for some texts at a time."""
+    ids, words, bounds = [], [], [0]
+    for key, text in zip(batch["id"], batch["text"], strict=True):
+        if own := text.split():
+            ids.append(key)
+            words += own
+            bounds.append(len(words))
+        if len(words) >= WORDS_AT_A_TIME:
+            yield ids, words, np.array(bounds)
+            ids, words, bounds = [], [], [0]
+    if ids:
+        yield ids, words, np.array(bounds)
+
+
+def windows(width: int, widths: list[int], bitmap=None):
+    """A function for mapInPandas from (id, text) to (id, at, hash, reading, slots, n_words).
 
     ``slots`` are the words in the window that became placeholders.  Windows
-    with fewer than half their words left say too little and are skipped.
-    With ``both``, each text is also read without names, as a text in lower
-    case would be.
+    say too little if fewer than half of ``width`` words are left beside them,
+    and are skipped.  A window that is the same in several readings is given
+    for the first.  Without a bitmap, windows under ``width`` words must be
+    whole texts.
     """
 
     def made(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codes = WordCodes()
-        for batch in batches:
-            out = []
-            for key, text in zip(batch["id"], batch["text"], strict=True):
-                words = text.split()
-                for names in (True, False) if both else (True,):
-                    own = template(words, codes, names)
-                    hashes = window_hashes(own, width)
+        for ids, words, bounds in (part for batch in batches for part in _parts(batch)):
+            raw = np.fromiter(map(codes.__getitem__, words), np.int64, len(words))
+            starts = np.append(True, raw[:-1] & STOP != 0)
+            starts[bounds[:-1]] = True
+            read, sizes, out = readings(raw, starts), np.diff(bounds), []
+            for size in widths:
+                earlier: list[np.ndarray] = []
+                for reading, own in enumerate(read):
+                    hashes = window_hashes(own, size)
                     at = np.arange(len(hashes))
                     if bitmap is not None:
                         spots = (hashes & np.uint64(2**BITMAP_BITS - 1)).astype(np.int64)
                         at = np.flatnonzero(bitmap.value[spots >> 3] >> (spots & 7).astype(np.uint8) & 1)
-                    slot = own < 4
-                    for i in at.tolist():
-                        places = np.flatnonzero(slot[i : i + width])
-                        if 2 * len(places) <= width:
+                    for other in earlier:
+                        at = at[hashes[at] != other[at]]
+                    earlier.append(hashes)
+                    text = np.searchsorted(bounds, at, "right") - 1
+                    inside = at + size <= bounds[text + 1]
+                    if bitmap is None and size < width:
+                        inside &= sizes[text] == size
+                    for i, t in zip(at[inside].tolist(), text[inside].tolist(), strict=True):
+                        places = np.flatnonzero(own[i : i + size] < 4)
+                        if not len(places) or 2 * (size - len(places)) >= width:
                             values = [words[i + p].strip(EDGES).lower() for p in places]
-                            out.append((key, i, int(hashes[i].view(np.int64)), values, len(words)))
-            yield pd.DataFrame(out, columns=["id", "at", "hash", "slots", "n_words"])
+                            out.append((ids[t], i - bounds[t], int(hashes[i].view(np.int64)), reading, values, sizes[t]))
+            yield pd.DataFrame(out, columns=["id", "at", "hash", "reading", "slots", "n_words"])
 
     return made
 
@@ -132,56 +163,73 @@ def find_benchmark_items(
     """(id, item, at, n_words, other_values) of each benchmark item in a document.
 
     An item is found where windows that line up cover ``min_words`` of its
-    words, or all of them if it has fewer, and its placeholders are filled
-    consistently.  ``at`` is the word where the longest such passage starts
-    and ``other_values`` tells whether its values differ from the benchmark's.
-
-    Items under ``width`` words are too short to tell from chance and are never
-    found.  Of items with equal text only the smallest id is reported.  Null
-    and empty texts match nothing; repeated document rows count as one.
+    words, or all of them if it has fewer, and either keep their values or fill
+    the placeholders consistently.  ``at`` is the word where the longest such
+    passage starts and ``other_values`` tells whether its values differ from
+    the benchmark's.
+
+    Items under ``width`` words are never found.  Of
+    items with equal text only the smallest id is reported.  Null and empty
+    texts and items without a letter or digit match nothing; repeated document
+    rows count as one.
     """
     spark = docs.sparkSession
     text = lambda name: F.coalesce(F.col(name).cast("string"), F.lit("")).alias("text")
-    form = lambda df, key: f"id {df.schema[key].dataType.simpleString()}, at int, hash long, slots array<string>, n_words int"
+    form = lambda df, key: f"id {df.schema[key].dataType.simpleString()}, at int, hash long, reading int, slots array<string>, n_words int"
     items = benchmark.select(F.col(item_col).alias("id"), text(item_text_col)).groupBy("text").agg(F.min("id").alias("id"))
+    items = items.filter(F.col("text").rlike(r"[\p{L}\p{N}]"))
     indexed = stage(
-        items.select("id", "text").mapInPandas(windows(width, both=True), form(benchmark, item_col)).distinct(),
+        items.select("id", "text").mapInPandas(windows(width, [width]), form(benchmark, item_col)),
         "benchmark_windows",
     )
+    size = F.least("n_words", F.lit(width))
+    widths = [row[0] for row in indexed.select(size).distinct().collect()]
     spots = indexed.select(F.expr(f"hash & {2**BITMAP_BITS - 1}").cast("int").alias("spot")).distinct().toPandas()
     bits = np.zeros(2**BITMAP_BITS, bool)
     bits[spots["spot"].to_numpy(np.int64)] = True
     bitmap = spark.sparkContext.broadcast(np.packbits(bits, bitorder="little"))
 
     found = docs.select(F.col(id_col).alias("id"), text(text_col)).mapInPandas(
-        windows(width, bitmap), form(docs, id_col)
+        windows(width, widths, bitmap), form(docs, id_col)
     )
     sides = indexed.select(
-        F.col("id").alias("item"), F.col("at").alias("item_at"), "hash", F.col("slots").alias("item_slots"),
-        F.col("n_words").alias("item_words"),
+        F.col("id").alias("item"), F.col("at").alias("item_at"), "hash", F.col("reading").alias("item_reading"),
+        F.col("slots").alias("item_slots"), F.col("n_words").alias("item_words"),
     )
-    covered = F.size(F.array_distinct(F.flatten(F.transform(
-        "starts", lambda i: F.sequence(i, i + F.lit(width - 1))
-    ))))
-    passages = (
-        found.join(sides, "hash")
+    window = F.struct(
+        "at", F.greatest("reading", "item_reading").alias("reading"), F.arrays_zip("item_slots", "slots").alias("values")
+    )
+    aligned = (
+        found.drop("n_words").join(sides, "hash")
         .groupBy("id", "item", (F.col("at") - F.col("item_at")).alias("shift"))
-        .agg(
-            F.min("at").alias("at"), F.first("item_words").alias("item_words"),
-            F.collect_set("item_at").alias("starts"),
-            F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("values"),
+        .agg(F.first("item_words").alias("item_words"), F.collect_set(window).alias("windows"))
+    )
+
+    def passage(used: Column) -> Column:
+        last = F.least("item_words", F.lit(width)) - 1
+        covered = F.flatten(F.transform(F.array_distinct(used["at"]), lambda i: F.sequence(i, i + last)))
+        return F.struct(
+            F.size(F.array_distinct(covered)).alias("n_words"), (-F.array_min(used["at"])).alias("before"),
+            F.array_distinct(F.flatten(used["values"])).alias("values"),
         )
-        .withColumn("n_words", covered)
-        .filter(F.col("n_words") >= F.least("item_words", F.lit(min_words)))
+
+    def holds(p: Column) -> Column:
         # one value in the benchmark is one value in the document
-        .filter(F.size("values") == F.size(F.array_distinct(F.col("values.item_slots"))))
+        consistent = F.size(p["values"]) == F.size(F.array_distinct(p["values"]["item_slots"]))
+        return consistent & (p["n_words"] >= F.least("item_words", F.lit(min_words)))
+
+    # the more words are read as placeholders, the more lines up and the more has to be consistent
+    upto = [F.filter("windows", lambda w: w["reading"] <= most) for most in range(READINGS)]
+    other = lambda p: F.exists(p["values"], lambda v: ~v["item_slots"].eqNullSafe(v["slots"]))
+    passages = F.transform(
+        F.filter(F.transform(F.array(*upto), passage), holds),
+        lambda p: F.struct(p["n_words"].alias("n_words"), p["before"].alias("before"), other(p).alias("other")),
     )
-    other = F.exists("values", lambda v: ~v["item_slots"].eqNullSafe(v["slots"]))
     return (
-        passages.groupBy("id", "item")
-        .agg(F.max(F.struct("n_words", -F.col("at"), other.alias("other"))).alias("best"))
+        aligned.select("id", "item", F.array_max(passages).alias("best")).filter("best is not null")
+        .groupBy("id", "item").agg(F.max("best").alias("best"))
         .select(
-            F.col("id").alias(id_col), F.col("item").alias(item_col), (-F.col("best")["col2"]).alias("at"),
+            F.col("id").alias(id_col), F.col("item").alias(item_col), (-F.col("best")["before"]).alias("at"),
             F.col("best")["n_words"].alias("n_words"), F.col("best")["other"].alias("other_values"),
         )
     )

@@ -26,6 +26,12 @@ def test_copies_and_new_values_are_found_and_mixed_values_are_not(spark):
     assert (6, 0) not in found or found[6, 0]["n_words"] < len(ITEM.split())
 
 
+def test_verbatim_words_count_beside_an_edited_name(spark):
+    item = f"There Maria walks home. {FILLER * 3}In the evening Maria sleeps."
+    found = find(spark, [item.replace("Maria sleeps", "Olga sleeps")], [item])
+    assert found[0, 0]["n_words"] >= 50 and not found[0, 0]["other_values"]
+
+
 def test_empty_tables(spark):
     assert find(spark, [ITEM], []) == {} == find(spark, [], [ITEM])
 
