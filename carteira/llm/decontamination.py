@@ -8,6 +8,10 @@ other values must still use them consistently: what was one value in the
 benchmark is one value in the document.  Words that are copied as they are
 count whatever became of the values around them.
 
+Which words are names can't be told for sure, as sentences start with capitals
+too.  So every text is read in several ways, from each word standing for itself
+to every capitalised word being a name.
+
 A bitmap of fixed size, made from the benchmark's window hashes, tells the
 scan of the documents which windows can match at all.  Only those are joined.
 """
@@ -42,7 +46,7 @@ HASH, PLACEHOLDER, CAPITAL, STOP = (1 << 59) - 1, 59, 1 << 61, 1 << 62
 SLOT_NUMBER, SLOT_NAME, SLOT_UNIT = 1, 2, 3
 
 #: Ways to read a text, as ``readings`` lists them.
-READINGS = 3
+READINGS = 4
 
 #: Texts are hashed together until they have so many words.
 WORDS_AT_A_TIME = 100_000
@@ -74,11 +78,11 @@ def readings(codes: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
     """A number for each word in each way to read them: small ones for placeholders, a hash for others.
 
     First each word stands for itself, then numbers and units are placeholders,
-    then also capitalised words inside a sentence.
+    then also capitalised words inside a sentence, and last those that start one.
     """
     words, kinds, capital = codes & HASH, codes >> PLACEHOLDER & 3, codes & CAPITAL != 0
     values = np.where(kinds > 0, kinds, words)
-    return [words, values, np.where(capital & ~starts, SLOT_NAME, values)]
+    return [words, values, np.where(capital & ~starts, SLOT_NAME, values), np.where(capital, SLOT_NAME, values)]
 
 
 def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
@@ -168,7 +172,7 @@ def find_benchmark_items(
     passage starts and ``other_values`` tells whether its values differ from
     the benchmark's.
 
-    Items under ``width`` words are never found.  Of
+    Items under ``width`` words are one window and are found as a whole.  Of
     items with equal text only the smallest id is reported.  Null and empty
     texts and items without a letter or digit match nothing; repeated document
     rows count as one.
@@ -179,7 +183,7 @@ def find_benchmark_items(
     items = benchmark.select(F.col(item_col).alias("id"), text(item_text_col)).groupBy("text").agg(F.min("id").alias("id"))
     items = items.filter(F.col("text").rlike(r"[\p{L}\p{N}]"))
     indexed = stage(
-        items.select("id", "text").mapInPandas(windows(width, [width]), form(benchmark, item_col)),
+        items.select("id", "text").mapInPandas(windows(width, list(range(1, width + 1))), form(benchmark, item_col)),
         "benchmark_windows",
     )
     size = F.least("n_words", F.lit(width))

@@ -32,6 +32,18 @@ def test_verbatim_words_count_beside_an_edited_name(spark):
     assert found[0, 0]["n_words"] >= 50 and not found[0, 0]["other_values"]
 
 
+def test_capitals_at_the_start_of_sentences_and_short_items(spark):
+    asked = "What is the name of the longest river in Europe?"
+    apples = "Tom has 5 apples. Anna has 3 apples. Tom gives Anna 2 apples. How many apples does Tom have now?"
+    other = apples.replace("Tom", "Eva").replace("Anna", "Paul").replace("5", "9").replace("3", "7").replace("2", "4")
+    short, single = "Who painted Guernica?", "Photosynthesis?"
+    texts = [f"Exercise {asked} {FILLER}", FILLER + other, f"{FILLER}Quiz {short} {FILLER}", "Who painted it? Guernica",
+             f"about photosynthesis {FILLER}", FILLER]
+    found = find(spark, texts, [asked, apples, short, single, "?!"])
+    assert set(found) == {(0, 0), (1, 1), (2, 2), (4, 3)}
+    assert found[1, 1]["other_values"] and found[2, 2]["n_words"] == 3
+
+
 def test_empty_tables(spark):
     assert find(spark, [ITEM], []) == {} == find(spark, [], [ITEM])
 
