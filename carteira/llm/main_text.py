@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 
 from carteira.session import stage
 
-#: Markup: comments, elements whose content is no text, and tags.
+#: Markup: comments, empty drawings, elements whose content is no text, and tags.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|textarea|title|svg|iframe|select|object)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<svg(?=[\s/])(?:\"[^\"]*+\"|'[^']*+'|[^'\">])*+(?<=/)>"
+    r"|<(script|style|noscript|template|textarea|title|svg|iframe|select|object)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9-]*)((?:\"[^\"]*+\"|'[^']*+'|[^'\">]++)*+)/?>"
     r"|<[/!?a-z][^>]*>",
     re.S | re.I,

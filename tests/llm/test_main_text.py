@@ -32,6 +32,14 @@ def test_host_agrees_on_a_path_and_other_layouts_fall_back(spark):
     assert (found[8], found[9], found[10]) == ("Just text", "", "")
 
 
+@pytest.mark.parametrize("tag", [
+    "<svg-icon></svg-icon>", '<svg class="a > b" />', "<svg/>", "<title-bar></title-bar>", "<select-box>",
+    "<svg><path d='M0'/><text>no</text></svg>",
+])
+def test_text_goes_on_after_icons_and_custom_elements(tag):
+    assert main_text.main_text(f"<article><p>One</p>{tag}<p>Two</p></article>", None) == "One\nTwo"
+
+
 @pytest.mark.parametrize("page", ["<", "<<p>a", "<p class='x>a", "</div></p>a", "<!-- a", "<script>a", "<p " + "a=" * 50_000])
 def test_broken_markup_ends(page):
     assert main_text.main_text(page, None) in ("", "a", "<", "< a", "<\na", "<p class='x>a") or len(page) > 1000
