@@ -4,6 +4,10 @@ Each page scores its containers, such as ``article`` or ``div.content``.  Per
 host, Spark adds up the votes for the containers' generalised paths (tags and
 classes, without numbers), and the pages are read again with the winning path.
 A page laid out unlike its host's others falls back on its own best container.
+
+Menus, comments and the like are known by their tags and classes.  Layouts put
+such classes on wrappers of the whole page too, so what holds the page's article
+or most of its text is never set aside.
 """
 
 from __future__ import annotations
@@ -48,6 +52,11 @@ ASIDE_WORDS = frozenset(
     "notices gdpr popup modal overlay newsletter subscribe signup share sharing social related recommended comment "
     "comments disqus replies reply respond widget pagination pager".split()
 )
+#: Classes that say what a layout has or lacks, such as "no-sidebar".
+LAYOUT = re.compile(r"\b(?:has|no|with|without|hide|show)[-_][\w-]+")
+#: Tags and words around texts by others, whose articles aren't the page's own.
+OTHERS_TAGS = frozenset("nav aside footer menu dialog button".split())
+OTHERS_WORDS = frozenset("comment comments disqus replies reply respond related recommended widget".split())
 #: How much more a container's text counts if its tag or class names it as the content.
 CONTENT_TAGS = {"article": 4.0, "main": 2.0}
 CONTENT_WORDS = frozenset("article content entry main post story text body".split())
@@ -55,10 +64,31 @@ CONTENT_WORDS = frozenset("article content entry main post story text body".spli
 WHOLE = frozenset("html body main article".split())
 
 
-class Element(NamedTuple):
-    tag: str
-    path: str
-    aside: bool
+class Element:
+    """An element, the one around it, and how many characters outside links it holds."""
+
+    __slots__ = ("tag", "path", "parent", "aside", "others", "content", "size")
+
+    def __init__(self, parent: Element | None, tag: str, attributes: str):
+        names = " ".join(a or b or c for a, b, c in NAMES.findall(attributes)).lower() if attributes else ""
+        words = {*WORDS.findall(names)}
+        step = ".".join([tag, *sorted(words)])
+        self.tag, self.parent, self.size = tag, parent, 0
+        self.path = f"{parent.path}>{step}" if parent else step
+        role = {*WORDS.findall(LAYOUT.sub(" ", names))} if words else words
+        self.aside = tag in ASIDE_TAGS or tag not in WHOLE and not ASIDE_WORDS.isdisjoint(role)
+        self.others = bool(parent and parent.others) or tag in OTHERS_TAGS or (
+            tag not in ("html", "body", "main") and not OTHERS_WORDS.isdisjoint(role)
+        )
+        self.content = not self.aside and not self.others and not CONTENT_WORDS.isdisjoint(role)
+
+    def outer(self) -> set[Element]:
+        """All elements around this one."""
+        found, e = set(), self.parent
+        while e:
+            found.add(e)
+            e = e.parent
+        return found
 
 
 class Block(NamedTuple):
@@ -68,35 +98,50 @@ class Block(NamedTuple):
     paths: tuple[str, ...]
 
 
-def _element(parent: Element | None, tag: str, attributes: str) -> Element:
-    names = " ".join(a or b or c for a, b, c in NAMES.findall(attributes)).lower() if attributes else ""
-    words = WORDS.findall(names)
-    aside = tag in ASIDE_TAGS or tag not in WHOLE and not ASIDE_WORDS.isdisjoint(words)
-    step = ".".join([tag, *sorted({*words})])
-    return Element(tag, f"{parent.path}>{step}" if parent else step, aside or bool(parent and parent.aside))
+def _wrappers(elements: list[Element], total: int) -> set[Element]:
+    """Elements around the page's article or, if it names none, around most of its text."""
+    own = [e for e in elements if not e.others]
+    if core := [e for e in own if e.tag == "article"] or [e for e in own if e.tag == "main"]:
+        return max(core, key=lambda e: e.size).outer()
+    large = [e for e in elements if e.aside and 2 * e.size > total and e.tag not in OTHERS_TAGS]
+    content = [(e, e.outer()) for e in own if e.content] if large else []
+    # what stands beside an element named as the content is no wrapper
+    beside = lambda e, outer: any(e not in around and c not in outer for c, around in content)
+    return {e for e in large if not beside(e, e.outer())}
 
 
 def blocks(page: str) -> list[Block]:
-    """The page's blocks of text in order, without what stands aside from the content."""
-    found: list[Block] = []
+    """The page's blocks of text in order, without what stands aside from the content.
+
+    If that leaves nothing, only tags tell what stands aside, not classes.
+    """
+    found: list[tuple[str, tuple[Element, ...]]] = []
     open_: list[Element] = []
     text: list[str] = []
-    at = 0
+    at = plain = total = 0
+    linked = False
 
     def end_block() -> None:
+        nonlocal plain, total
         if line := " ".join(html.unescape("".join(text)).split()):
-            found.append(Block(line, tuple(e.path for e in open_)))
+            found.append((line, tuple(open_)))
+            for e in open_:
+                e.size += plain
+            total += plain
         text.clear()
+        plain = 0
 
     for mark in MARKUP.finditer(page):
-        if mark.start() > at and not (open_ and open_[-1].aside):
+        if mark.start() > at:
             text.append(page[at : mark.start()])
+            plain += 0 if linked else mark.start() - at
         at = mark.end()
         tag = (mark[3] or "").lower()
+        if tag == "a":
+            linked = not mark[2]
         if not tag or tag in INLINE:
             continue
-        if not (open_ and open_[-1].aside):
-            end_block()
+        end_block()
         if mark[2]:
             places = [i for i, e in enumerate(open_) if e.tag == tag]
             if places:
@@ -104,11 +149,19 @@ def blocks(page: str) -> list[Block]:
         elif tag not in VOID:
             if tag in ("p", "li", "td", "th", "tr", "dt", "dd", "option") and open_ and open_[-1].tag in (tag, "p"):
                 open_.pop()
-            open_.append(_element(open_[-1] if open_ else None, tag, mark[4]))
-    if not (open_ and open_[-1].aside):
-        text.append(page[at:])
-        end_block()
-    return found
+            open_.append(Element(open_[-1] if open_ else None, tag, mark[4]))
+    text.append(page[at:])
+    plain += len(page) - at
+    end_block()
+
+    elements = list(dict.fromkeys(e for _, around in found for e in around))
+    wrappers = _wrappers(elements, total) if any(e.aside for e in elements) else set()
+    aside = {e for e in elements if e.aside} - wrappers
+    left = [b for b in found if aside.isdisjoint(b[1])]
+    if not left:
+        aside = {e for e in aside if e.tag in ASIDE_TAGS}
+        left = [b for b in found if aside.isdisjoint(b[1])]
+    return [Block(line, tuple(e.path for e in around)) for line, around in left]
 
 
 def container_scores(found: list[Block]) -> dict[str, float]:

@@ -40,6 +40,22 @@ def test_text_goes_on_after_icons_and_custom_elements(tag):
     assert main_text.main_text(f"<article><p>One</p>{tag}<p>Two</p></article>", None) == "One\nTwo"
 
 
+STORY = "<p>A story that is longer than all the rest of this page.</p>"
+
+
+@pytest.mark.parametrize("page", [
+    f'<div class="layout has-sidebar"><article>{STORY}</article><div class="sidebar">Side</div></div><p>End</p>',
+    f'<div class="sidebar-left"><nav>Menu</nav><main>{STORY}</main></div><div>End</div>',
+    f'<main><div class="social header"><article>{STORY}</article></div></main>',
+    f'<form action="x"><div class="menu"><a href="/">{"Menu " * 40}</a></div><div class="box">{STORY}</div></form>',
+    f'<div class="comments">{STORY}</div>',
+    f'<div class="content">{STORY}</div><div id="comments"><article>{"I think so too. " * 40}</article></div>',
+    f'<main>{STORY}<section id="comments"><article>{"I think so too. " * 40}</article></section></main>',
+])
+def test_wrappers_with_classes_of_asides_keep_the_article(page):
+    assert main_text.main_text(page, None) == STORY[3:-4]
+
+
 @pytest.mark.parametrize("page", ["<", "<<p>a", "<p class='x>a", "</div></p>a", "<!-- a", "<script>a", "<p " + "a=" * 50_000])
 def test_broken_markup_ends(page):
     assert main_text.main_text(page, None) in ("", "a", "<", "< a", "<\na", "<p class='x>a") or len(page) > 1000
