@@ -60,6 +60,24 @@ class Kind:
     needs: str = ""
 
 
+#: Characters of an account number (IBAN) in each country.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _iban() -> str:
+    """Account numbers of their country's length; of other countries, as long as they go on."""
+    countries = {size: names.replace(" ", "|") for size, names in IBAN_LENGTHS.items()}
+    known = "|".join(f"(?:{names})[0-9]{{2}}(?: ?[A-Z0-9]){{{size - 4}}}+" for size, names in countries.items())
+    start = rf"\b(?:{'|'.join(countries.values())})[0-9]{{2}}"
+    other = rf"(?!{start})[A-Z]{{2}}[0-9]{{2}}(?: ?(?!{start})[A-Z0-9]){{11,30}}+"
+    return rf"\b(?=[A-Z]{{2}}[0-9]{{2}})(?:{known}|{other})\b"
+
+
 _PART = "0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
 #: In the order in which spans are listed.
@@ -71,7 +89,7 @@ KINDS = (
     Kind("card", r"[0-9](?:[ -]?[0-9])++", luhn, "card|visa|credit|payment"),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda m: F.length(_digits(m)).between(9, 15), "phone|call|tel|mobile",
          needs="+"),
-    Kind("iban", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+\b", mod_97, "iban|bank|account|konto|compte|cuenta"),
+    Kind("iban", _iban(), mod_97, "iban|bank|account|konto|compte|cuenta"),
     Kind("ssn", r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])",
          lambda m: F.lit(True), "ssn|social security|tax", score=0.3, needs="-"),
 )

@@ -71,3 +71,11 @@ def test_account_numbers_need_their_checksum_and_other_numbers_a_context(spark):
     spans = [[(s["kind"], s["start"], s["end"]) for s in r["spans"] if s["kind"] in ("iban", "ssn")]
              for r in personal_data.find_personal_data(docs).collect()]
     assert spans == [[("iban", 5, 32)], [], [("ssn", 4, 15)], []]
+
+
+@pytest.mark.parametrize("number", ["DE89 3704 0044 0532 0130 00", "FR1420041010050500013M02606", "NO93 8601 1117 947"])
+@pytest.mark.parametrize("after", [" BIC COBADEFF", " Please pay", " 12 EUR", ", thanks", ""])
+def test_account_numbers_end_where_their_country_says(spark, number, after):
+    docs = spark.createDataFrame([(f"RE12 {number}{after}",)], "text string")
+    spans = personal_data.find_personal_data(docs).first()["spans"]
+    assert [(s["start"], s["end"]) for s in spans if s["kind"] == "iban"] == [(5, 5 + len(number))]
