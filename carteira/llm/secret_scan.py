@@ -1,7 +1,7 @@
 """Leaked credentials in texts, told from harmless look-alikes by a random forest.
 
-Long runs of letters and digits are candidates.  Many are checksums, commit
-names or identifiers, so a forest trained on labelled findings judges each by
+Long runs of letters and digits are candidates, and so is whatever is assigned to
+a name such as "password".  Many are checksums, commit names, identifiers or plain words, so a forest trained on labelled findings judges each by
 its length, its changes between kinds of characters, how much of it dictionary
 words cover, the path it was found in and the words beside it.  Candidates,
 features and the forest are column expressions and Spark ML: texts stay in the
@@ -20,9 +20,6 @@ from pyspark.sql import functions as F
 from carteira.llm.personal_data import spans_of
 from carteira.session import stage
 
-#: At least 16 characters of a token, with a digit among them.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{16,}+"
-
 #: Words that names and paths are made of, but random tokens are not.
 DICTIONARY = (
     "about account action address admin after application archive article attribute author back base before block "
@@ -38,10 +35,24 @@ DICTIONARY = (
 ).split()
 
 #: Words beside a credential, beside a checksum or identifier, and in paths of examples.
-SECRET_WORDS = "key|token|secret|passw|pwd|auth|credential|bearer|private"
+SECRET_WORDS = "key|token|secret|pass(?:w|phrase|(?=[\"' ]{0,3}[:=]))|pwd|auth(?!ors?\\b)|credential|bearer|private"
 HARMLESS_WORDS = "sha|md5|checksum|digest|hash|commit|revision|etag|uuid|guid|build|integrity|serial"
 SAMPLE_PATHS = "test|example|sample|mock|fixture|doc|demo|tutorial"
 
+#: A place after a name like those of credentials and a sign that assigns: API_KEY=, "password": ", Authorization: Bearer
+ASSIGNED = (
+    r"(?<=[:=>\s\"'])(?<=(?:[:=>]|(?i:bearer|basic))\s{0,3}[\"']?)"
+    rf"(?<=(?i:{SECRET_WORDS})[\w-]{{0,24}}[\"']?\s{{0,3}}(?:=>|:=|:|={{1,3}})\s{{0,3}}[\"']?(?:(?i:bearer|basic)\s)?)"
+)
+#: What is assigned there: all between quotes, or all up to white space, the next parameter or closing punctuation.
+VALUE = (
+    r"(?:(?<=\")[^\"\r\n]++(?=\")|(?<=')[^'\r\n]++(?=')"
+    r"|(?![=:>]|(?i:bearer|basic)\s)(?:(?!&[\w.-]{1,40}=|[,;.)\]}]{1,3}(?:\s|$))[^\s\"'])++)"
+)
+#: At least 16 characters of a token, with a digit among them.  An equals sign only fills up its end.
+TOKEN = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+(?:={1,2}(?![A-Za-z0-9+/_=-]))?+"
+CANDIDATE = f"{ASSIGNED}{VALUE}|{TOKEN}"
+
 NEARBY = 40
 
 FEATURES = ("length", "transitions", "digits", "upper", "distinct", "dictionary", "named_secret", "named_harmless",
@@ -83,7 +94,7 @@ def features(found: DataFrame) -> DataFrame:
         "dictionary": 1 - F.length(F.regexp_replace(F.lower(value), words, "")) / size,
         "named_secret": beside.rlike(SECRET_WORDS),
         "named_harmless": beside.rlike(HARMLESS_WORDS),
-        "assigned": F.col("before").rlike("[:=]\\s*[\"']?$"),
+        "assigned": F.col("before").rlike("[:=]>?\\s*(?i:bearer |basic )?[\"']?$"),
         "sample_path": F.lower("path").rlike(SAMPLE_PATHS),
     }
     return found.withColumn("features", F.struct([numbers[n].cast("double").alias(n) for n in FEATURES]))
