@@ -29,6 +29,9 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: How this vocabulary cuts a text into words before merging bytes.
 PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
+#: Strings that this vocabulary has an id of their own for.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
+
 #: Sequence numbers of one task start at its partition number times this.
 SEQUENCES_PER_TASK = 1 << 33
 
@@ -43,14 +46,14 @@ def read_ranks(path: str | None = None) -> bytes:
         return f.read()
 
 
-def encoder(ranks: bytes, pattern: str = PATTERN) -> Callable[[str], bytes]:
+def encoder(ranks: bytes, special: dict[str, int] | None = None, pattern: str = PATTERN) -> Callable[[str], bytes]:
     """A function from a text to its token ids, as little-endian 32-bit bytes."""
     import tiktoken
 
     lines = (line.split() for line in ranks.splitlines())
     merges = {base64.b64decode(token): int(rank) for token, rank in lines}
-    encoding = tiktoken.Encoding("texts", pat_str=pattern, mergeable_ranks=merges, special_tokens={})
-    return lambda text: np.fromiter(encoding.encode_ordinary(text), "<u4").tobytes()
+    encoding = tiktoken.Encoding("texts", pat_str=pattern, mergeable_ranks=merges, special_tokens=special or {})
+    return lambda text: np.fromiter(encoding.encode(text, allowed_special="all"), "<u4").tobytes()
 
 
 class Piece:
@@ -142,6 +145,7 @@ def pack_texts(
     max_texts: int = 512,
     max_loss_tokens: int | None = None,
     pool_size: int = 2048,
+    special_tokens: dict[str, int] | None = None,
 ) -> DataFrame:
     """Pack every text into sequences of at most ``max_tokens`` tokens.
 
@@ -153,7 +157,8 @@ def pack_texts(
     sequence).  Each token is in exactly one piece.  Sequences are full, or
     have a power of two as their length, so none needs padding.
 
-    ``ranks`` is the content of a vocabulary file.  Null and empty
+    ``ranks`` is the content of a vocabulary file.  Strings in
+    ``special_tokens`` get the id given there; without it they are text.  Null and empty
     texts have the end token alone.  Repeated rows are packed as often as they
     occur.  Other columns are ignored; an empty table gives no rows.
     """
@@ -175,7 +180,7 @@ def pack_texts(
         return pd.DataFrame(out, columns=names), number
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, pool = encoder(spec.value), []
+        encode, pool = encoder(spec.value, special_tokens), []
         number = TaskContext.get().partitionId() * SEQUENCES_PER_TASK
 
         def sequences(last: bool) -> Iterator[list[Piece]]:

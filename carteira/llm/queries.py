@@ -18,7 +18,7 @@ LEAST_QUALITY = 0.3
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents packed into sequences of at most 2048 tokens, one row per piece."""
-    packed = packing.pack_texts(read_table(spark, sf_dir, "documents"))
+    packed = packing.pack_texts(read_table(spark, sf_dir, "documents"), special_tokens=packing.SPECIAL_TOKENS)
     return packed.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )

@@ -42,7 +42,7 @@ def free_of_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Training sequences: one row per piece, with its token ids."""
-    return packing.pack_texts(docs)
+    return packing.pack_texts(docs, special_tokens=packing.SPECIAL_TOKENS)
 
 
 STAGES = [

@@ -44,6 +44,13 @@ def test_pieces_join_to_the_tokens_of_each_text(spark, tokenizer):
         assert [r["start"] for r in found[i]] == [sum(x["length"] for x in found[i][:k]) for k in range(len(found[i]))]
 
 
+def test_special_tokens_have_their_own_ids():
+    default = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encode = packing.encoder(packing.read_ranks(), packing.SPECIAL_TOKENS)
+    for text in [*filter(None, TEXTS), "a <|endoftext|><|endoftext|> b"]:
+        assert np.frombuffer(encode(text), "<u4").tolist() == default.encode(text, add_special_tokens=False).ids
+
+
 def test_sequences_have_no_gaps_and_need_no_padding(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     sequences = {}
