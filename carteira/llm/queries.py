@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carteira.llm import decontamination, line_dedup, main_text, packing, personal_data, quality, simhash, top_k
+from carteira.llm import (
+    decontamination, line_dedup, main_text, packing, personal_data, quality, repeats, resampling, simhash, token_counts, top_k,
+)
 from carteira.session import read_table
 
 #: Texts that score below it are rejected.
@@ -83,3 +85,32 @@ def documents_without_shared_lines(spark: SparkSession, sf_dir: str) -> DataFram
     """What is left of every document when lines that others keep are dropped."""
     kept = line_dedup.drop_shared_lines(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many tokens every document has, and whether they are more than a context of 1024."""
+    docs = token_counts.with_token_counts(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
+    return docs.select("doc_id", n_bytes, "n_tokens", (F.col("n_tokens") > 1024).alias("over_limit"))
+
+
+def documents_like_benchmark(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark, and the twentieth of them that is drawn by it."""
+    docs, benchmark = (read_table(spark, sf_dir, t) for t in ("documents", "benchmark"))
+    return resampling.resample(docs, benchmark)
+
+
+def repeat_report(docs: DataFrame) -> DataFrame:
+    """The number of periodic runs in every document, the one with most periods, and digests of runs and of the text left."""
+    found = repeats.collapse_repeats(docs.select("doc_id", "text"))
+    line = lambda run: F.concat(F.concat_ws(",", *[run[c].cast("string") for c in ("start", "length", "period")]), F.lit("\n"))
+    most = F.array_min(F.transform("runs", lambda run: F.struct(
+        (-run["length"] / run["period"]).alias("periods"), run["start"].alias("start"), run["period"].alias("period"),
+        run["length"].alias("length"),
+    )))
+    return found.withColumn("most", most).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+        F.floor(F.expr("1000 * most.length div most.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
