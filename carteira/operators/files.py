@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from carteira.functions.dates import day_key_to_date, local_date, date_to_day_key
 from carteira.functions.headers import has_collision, normalize_header_array, normalize_header_text
 from carteira.functions.numbers import parse_decimal_comma, parse_grouped_integer, parse_plain_decimal
-from carteira.sources.csv_text import explode_lines, field_rows, parse_objects
+from carteira.sources.csv_text import explode_lines, field_rows, parse_objects, split_lines
 from carteira.sources.html_pages import table_rows
 from carteira.sources.landed import (
     classify_keys,
@@ -96,10 +96,9 @@ def header_variants(pages: DataFrame, objects: DataFrame) -> DataFrame:
 def file_inventory(objects: DataFrame) -> DataFrame:
     """Classify every landed object version and flag the latest version of each key."""
     classified = classify_keys(objects)
-    parsed_lines = F.split(F.regexp_replace("body", "^\ufeff", ""), "\r?\n")
-    n_lines = F.size(parsed_lines) - F.when(F.try_element_at(parsed_lines, F.lit(-1)) == "", 1).otherwise(0)
     data_lines = F.when(
-        F.col("kind").isin("flat", "run_part"), F.greatest(n_lines - 1, F.lit(0)).cast("bigint")
+        F.col("kind").isin("flat", "run_part"),
+        F.greatest(F.size(split_lines(F.col("body"))) - 1, F.lit(0)).cast("bigint"),
     )
     latest = Window.partitionBy("bucket", "object_key").orderBy(F.col("landed_at").desc(), F.col("file_id").desc())
     return classified.select(
@@ -178,7 +177,7 @@ def quarantined(lines: DataFrame) -> DataFrame:
 # bits and ``decimal(p,s)`` stays decimal; unknown types stay text.
 _CATALOG_TYPES = {
     "string": "string", "int": "int", "bigint": "bigint", "double": "double", "float": "double",
-    "boolean": "boolean", "date": "date", "timestamp": "timestamp",
+    "boolean": "boolean", "date": "date", "timestamp": "timestamp", "variant": "variant",
 }
 
 

@@ -55,6 +55,11 @@ DETAIL_SPEC = TableSpec(
     ("anomesdia", "ingestion_type", "index_code"),
 )
 
+#: The detail table with one more column for all that the catalog doesn't list yet: an object of text values by name.
+OPEN_DETAIL_SPEC = TableSpec(
+    (*DETAIL_SPEC.columns[:5], ("unlisted", "variant"), *DETAIL_SPEC.columns[5:]), DETAIL_SPEC.partitions
+)
+
 AGGREGATE_SPEC = TableSpec(
     (("sum_qtde_teorica", "bigint"), ("ingestion_type", "string"), ("anomesdia", "string"), ("index_code", "string")),
     ("anomesdia", "index_code"),
@@ -82,21 +87,19 @@ def replace_partitions(df: DataFrame, name: str) -> None:
     """Overwrite exactly the partitions of ``name`` present in ``df``.
 
     Columns are bound by name in table order (missing ones as typed nulls,
-    extras dropped).  Rows are hashed on the partition keys into a fixed
-    number of tasks (at least the cluster's parallelism), so each table
-    partition is written by exactly one task as one file, and the many small
-    table partitions are written in parallel rather than coalesced into one
-    task.  A table partition is one snapshot, so no task gets an unbounded share.
+    extras dropped).  Rows are brought together by partition, and Spark sizes the
+    write tasks by the data's volume: their number grows with the input, many
+    small partitions share a task, and a partition beyond the advisory size
+    (``spark.sql.adaptive.advisoryPartitionSizeInBytes``) is split over several.
     """
     spark = df.sparkSession
     schema = {f.name: f.dataType for f in spark.table(name).schema.fields}
-    cols = table_columns(spark, name)
-    parts = [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
+    columns = spark.catalog.listColumns(name)
     selected = df.select(
-        *[(F.col(c) if c in df.columns else F.lit(None)).cast(schema[c]).alias(c) for c in cols]
+        *[(F.col(c.name) if c.name in df.columns else F.lit(None)).cast(schema[c.name]).alias(c.name) for c in columns]
     )
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    selected.repartition(tasks, *parts).write.insertInto(name, overwrite=True)
+    parts = [c.name for c in columns if c.isPartition]
+    selected.hint("rebalance", *parts).write.insertInto(name, overwrite=True)
 
 
 def write_by_path(df: DataFrame, spec: TableSpec, path: str) -> None:

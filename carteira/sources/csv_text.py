@@ -3,7 +3,9 @@
 The dialect is the one the raw snapshots use: the first line is the header,
 comma separator, double-quote quoting with a doubled quote meaning one quote,
 LF or CRLF line ends, an optional UTF-8 byte-order mark, and a final line end
-that adds no row.  Fields never span lines.  Values stay text: no type is
+that adds no row.  A line end inside a quoted field belongs to the field, so a
+line here is a CSV record.  A quote that opens a field but isn't closed before a
+comma or a line end is ordinary text.  Values stay text: no type is
 inferred (``1.500`` stays ``1.500``), and an empty field is null.
 
 Everything here is a column expression, so parsing runs inside whole-stage
@@ -15,15 +17,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# one CSV field: a quoted field (doubled quotes inside) or a run of non-commas,
-# starting at the line start or right after a comma
-_FIELD = r'(?<=^|,)("(?:[^"]|"")*+"|[^,]*)'
+# a quoted field with doubled quotes inside
+_QUOTED = r'"(?:[^"]|"")*+"'
+# one CSV field: a quoted field or a run of non-commas, starting at the line start or right after a comma
+_FIELD = rf"(?<=^|,)({_QUOTED}|[^,]*)"
+# one line after a line end: fields up to the next line end outside quotes
+_LINE_FIELD = rf"(?:{_QUOTED}(?=,|\r?\n|\z)|(?:[^,\r\n]|\r(?!\n))*+)"
+_LINE = rf"\r?\n({_LINE_FIELD}(?:,{_LINE_FIELD})*+)"
 
 
 def split_lines(body: Column) -> Column:
     """Object text -> array of its lines (BOM dropped, CRLF or LF, no row for a final line end)."""
     text = F.regexp_replace(body, "^\ufeff", "")
-    lines = F.split(text, "\r?\n")
+    lines = F.when(
+        text.contains('"'), F.regexp_extract_all(F.concat(F.lit("\n"), text), F.lit(_LINE), F.lit(1))
+    ).otherwise(F.split(text, "\r?\n"))
     return F.when(
         F.try_element_at(lines, F.lit(-1)) == "", F.slice(lines, 1, F.size(lines) - 1)
     ).otherwise(lines)

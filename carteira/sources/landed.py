@@ -101,16 +101,36 @@ def snapshot_lines(objects: DataFrame, reject_collisions: bool = True) -> DataFr
     Files whose normalised headers collide are left out when ``reject_collisions``.
     """
     files = with_headers(snapshot_files(objects))
-    if reject_collisions:
-        files = files.filter(~F.col("collides"))
+    return bound_lines(files.filter(~F.col("collides")) if reject_collisions else files)
+
+
+def bound_lines(files: DataFrame) -> DataFrame:
+    """The data lines of snapshot files that :func:`with_headers` has parsed.
+
+    ``unlisted`` maps the names of all other columns to the line's values, without
+    empty ones; it is null for lines that have none.
+    """
     lines = explode_lines(files)
+    pairs = F.filter(
+        F.arrays_zip(F.col("names").alias("key"), F.slice("fields", 1, F.size("names")).alias("value")),
+        lambda p: p["value"].isNotNull() & ~p["key"].isin(LINE_COLUMNS),
+    )
+    others = F.when(F.forall("names", lambda n: n.isin(LINE_COLUMNS)), F.lit(None)).otherwise(pairs)
     return lines.select(
         "file_id", "bucket", "object_key", "landed_at", "index_code", "name_day",
         "run_kind", "run_ref", "run_order", "collides", "line_no",
         *[bind_by_name(F.col("names"), F.col("fields"), c).alias(c) for c in LINE_COLUMNS],
+        first_values(others).alias("unlisted"),
     )
 
 
+def first_values(pairs: Column) -> Column:
+    """Structs (key, value) as a map with the first value of each key; null without any."""
+    keys = pairs["key"]
+    first = F.filter(pairs, lambda p, i: F.array_position(keys, p["key"]) == i + 1)
+    return F.when(F.size(pairs) > 0, F.map_from_entries(first))
+
+
 def typed_detail(lines: DataFrame) -> DataFrame:
     """Snapshot lines -> detail columns: pt-BR numbers parsed, day from the name."""
     return lines.select(
@@ -122,6 +142,7 @@ def typed_detail(lines: DataFrame) -> DataFrame:
         F.col("name_day").alias("anomesdia"),
         "ingestion_type",
         "index_code",
+        F.to_variant_object("unlisted").alias("unlisted"),
     )
 
 

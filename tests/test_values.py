@@ -87,7 +87,7 @@ def test_dedupe_rewrites_only_partitions_with_repeated_rows(spark):
     schema = ", ".join(f"{c} {kinds[c]}" for c in DETAIL_COLUMNS)
     kept = [row("AAAA3", "20250701"), row("BBBB3", "20250701"), row("AAAA3", "20250702")]
     replace_partitions(spark.createDataFrame([*kept, kept[0], kept[0]], schema), table)
-    assert detail_job.dedupe_partitions(spark, table) == [("XAAA", "20250701", "daily")]
+    assert [tuple(r) for r in detail_job.dedupe_partitions(spark, table).collect()] == [("XAAA", "20250701", "daily")]
     assert rows_of(spark.table(table).select(*DETAIL_COLUMNS).collect()) == rows_of(kept)
 
 
