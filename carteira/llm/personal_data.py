@@ -98,27 +98,66 @@ KINDS = (
 NEARBY = 40
 
 
+#: Matches of a text are located in blocks, as appending to an array copies it.
+BLOCK = 128
+
+
 def spans_of(text: Column, pattern: str) -> Column:
     """The leftmost matches that don't overlap, as structs (start, end, value).
 
     Positions count code points and ``end`` is the one after the match.  They
-    come from the lengths of the matches and of the gaps between them.
+    come from the lengths of the matches and of the gaps between them: first
+    where each block of matches starts, then where each match in it does.
     """
     places = "array<struct<start:int,end:int,value:string>>"
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     pairs = F.arrays_zip(matches.alias("value"), F.split(text, pattern, -1).alias("gap"))
+    sizes = lambda pair: F.length(pair["gap"]) + F.coalesce(F.length(pair["value"]), F.lit(0))
 
     def add(done: Column, pair: Column) -> Column:
         start = done["at"] + F.length(pair["gap"])
-        end = start + F.coalesce(F.length(pair["value"]), F.lit(0))
+        end = start + F.length(pair["value"])
         span = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"))
         return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(places).alias("spans"))
-    found = F.aggregate(pairs, start, add, lambda done: F.filter(done["spans"], lambda s: s["value"].isNotNull()))
+    def add_block(done: Column, block: Column) -> Column:
+        size = F.aggregate(block, F.lit(0), lambda total, pair: total + sizes(pair))
+        own = F.struct(done["at"].alias("at"), block.alias("pairs"))
+        return F.struct((done["at"] + size).alias("at"), F.concat(done["blocks"], F.array(own)).alias("blocks"))
+
+    def located(block: Column) -> Column:
+        start = F.struct(block["at"].alias("at"), F.array().cast(places).alias("spans"))
+        return F.aggregate(F.filter(block["pairs"], lambda p: p["value"].isNotNull()), start, add, lambda done: done["spans"])
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(
+        "array<struct<at:int,pairs:array<struct<value:string,gap:string>>>>").alias("blocks"))
+
+    def located_in_blocks(pairs: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.size(pairs), F.lit(BLOCK))
+        cut = F.transform(firsts, lambda first: F.slice(pairs, first, F.lit(BLOCK)))
+        return F.flatten(F.transform(F.aggregate(cut, start, add_block, lambda done: done["blocks"]), located))
+
+    # as the one element of an array, the matches are made once and not for every block
+    found = F.get(F.transform(F.array(pairs), located_in_blocks), F.lit(0))
     return F.when(text.rlike(pattern), found).otherwise(F.array().cast(places))
 
 
+#: Characters of a part, see below.
+PART = 1024
+
+
+def parts_of(text: Column) -> Column:
+    """A text in parts of PART characters: Spark finds a place in a text by counting from its start."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PART}}}"), F.lit(0))
+
+
+def stretch(parts: Column, start: Column, length: Column) -> Column:
+    """The ``length`` characters after the first ``start`` of a text in parts, or as many as it has."""
+    first = F.floor(start / PART).cast("int")
+    own = F.slice(parts, first + 1, F.floor((start + length) / PART).cast("int") - first + 1)
+    return F.substr(F.array_join(own, ""), start - first * PART + 1, length)
+
+
 def find_personal_data(docs: DataFrame, text_col: str = "text", out_col: str = "spans") -> DataFrame:
     """``docs`` with a column of the spans found: structs (kind, start, end, score).
 
@@ -127,7 +166,7 @@ def find_personal_data(docs: DataFrame, text_col: str = "text", out_col: str = "
     scanned by itself; a column that has the name of ``out_col`` is replaced.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    found = {}
+    found = {"__parts": parts_of(text)}
     for kind in KINDS:
         spans = spans_of(text, kind.pattern)
         found[f"__{kind.name}"] = F.when(text.contains(kind.needs), spans) if kind.needs else spans
@@ -135,7 +174,7 @@ def find_personal_data(docs: DataFrame, text_col: str = "text", out_col: str = "
     def scored(kind: Kind) -> Column:
         def beside(s: Column) -> Column:
             first = F.greatest(s["start"] - NEARBY, F.lit(0))
-            return F.lower(F.substr(text, first + 1, s["end"] + NEARBY - first))
+            return F.lower(stretch(F.col("__parts"), first, s["end"] + NEARBY - first))
 
         confirmed = F.filter(F.col(f"__{kind.name}"), lambda s: kind.check(s["value"]))
         spans = F.transform(confirmed, lambda s: F.struct(

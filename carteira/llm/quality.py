@@ -157,8 +157,9 @@ def train_quality_model(
             yield pd.DataFrame({"id": batch["id"], "label": batch["label"], "bits": bits})
 
     sample = (
-        docs.join(F.broadcast(chosen), F.col(id_col) == F.col("__id"))
-        .select(F.col("__id").cast("string").alias("id"), "label", _text(text_col).alias("text"))
+        docs.select(F.col(id_col).alias("__doc"), _text(text_col).alias("text"))
+        .join(F.broadcast(chosen), F.col("__doc") == F.col("__id"))
+        .select(F.col("__id").cast("string").alias("id"), "label", "text")
         .mapInPandas(bitmaps, "id string, label int, bits binary")
         .dropDuplicates(["id"]).toPandas().sort_values("id")
     )

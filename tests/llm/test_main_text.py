@@ -1,5 +1,9 @@
 """Main text of pages.  The pages are made up for the tests."""
 
+import re
+import time
+from html.parser import HTMLParser
+
 import pytest
 
 from carteira.llm import main_text
@@ -66,3 +70,69 @@ def test_every_page_of_the_table(spark, sf001):
     found = page_texts(spark, sf001)
     assert found.count() == pages.count()
     assert found.filter("text like '%track(%' or text like '%</p>%'").count() == 0
+
+
+def test_topics_and_data_attributes_are_no_layout():
+    page = """<article><header><h1>Title</h1></header><p data-id="ad-7">One<p data-role="header">Two
+    <h2 id="related-work">Three</h2><h2 id="notice">Four</h2><div id="share">No</div><p title="x class=ad">Five</article>"""
+    assert main_text.main_text(page, None) == "Title\nOne\nTwo\nThree\nFour\nFive"
+
+
+@pytest.mark.parametrize("tags", ["<div>a ", "<section class='ad'>a ", "<p>a ", "<ul><li>a "])
+def test_deeply_nested_pages_end_soon(tags):
+    start = time.monotonic()
+    page = tags * (100_000 // tags.count("<"))
+    assert main_text.page_vote(page) is None or main_text.main_text(page, None)
+    assert time.monotonic() - start < 60
+
+
+class PlainReader(HTMLParser):
+    """Blocks inside the article, read event by event with the standard library."""
+
+    ASIDE = ("nav", "header", "footer", "aside", "form", "script", "style", "noscript")
+
+    def __init__(self):
+        super().__init__()
+        self.open, self.blocks, self.text = [], [], []
+
+    def end_block(self):
+        self.blocks.append(" ".join("".join(self.text).split()))
+        self.text.clear()
+
+    def handle_starttag(self, tag, attrs):
+        if tag not in main_text.INLINE:
+            self.end_block()
+        if tag not in main_text.VOID:
+            names = " ".join(str(v) for k, v in attrs if k in ("class", "id"))
+            aside = tag in self.ASIDE or (tag not in ("body", "article") and not main_text.ASIDE_WORDS.isdisjoint(re.findall("[a-z]+", names)))
+            self.open.append((tag, aside))
+
+    def handle_endtag(self, tag):
+        if tag not in main_text.INLINE:
+            self.end_block()
+        if tag in [t for t, _ in self.open]:
+            while self.open.pop()[0] != tag:
+                pass
+
+    def handle_data(self, data):
+        if any(t == "article" for t, _ in self.open) and not any(aside for _, aside in self.open):
+            self.text.append(data)
+
+
+def test_whole_pages_agree_with_a_plain_reader(spark, sf001):
+    compared = 0
+    for (page,) in spark.read.parquet(f"{sf001}/pages.parquet").select("html").collect():
+        if page and page.count("<article") == 1:
+            plain = PlainReader()
+            plain.feed(page)
+            plain.close()
+            plain.end_block()
+            assert main_text.main_text(page, None) == "\n".join(filter(None, plain.blocks))
+            compared += 1
+    assert compared > 50
+
+
+def test_empty_table_and_clashing_columns(spark):
+    pages = spark.createDataFrame([(1, "http://a.example/", PAGE, "x", "y")], "page_id long, url string, html string, host string, path string")
+    assert [(r["host"], r["path"], r["text"]) for r in main_text.extract_main_text(pages).collect()] == [("x", "y", TEXT)]
+    assert main_text.extract_main_text(pages.limit(0)).count() == 0

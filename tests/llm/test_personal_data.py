@@ -5,6 +5,7 @@ All addresses and numbers here are made up for the tests.
 
 import hashlib
 import re
+import time
 
 import pytest
 
@@ -79,3 +80,13 @@ def test_account_numbers_end_where_their_country_says(spark, number, after):
     docs = spark.createDataFrame([(f"RE12 {number}{after}",)], "text string")
     spans = personal_data.find_personal_data(docs).first()["spans"]
     assert [(s["start"], s["end"]) for s in spans if s["kind"] == "iban"] == [(5, 5 + len(number))]
+
+
+def test_many_spans_in_one_text_end_soon(spark):
+    # made-up addresses
+    text = " ".join(f"a{i}@b.example" for i in range(20_000))
+    start = time.monotonic()
+    spans = personal_data.find_personal_data(spark.createDataFrame([(text, "x")], "text string, spans string")).first()["spans"]
+    assert time.monotonic() - start < 30
+    found = [(m.start(), m.end()) for m in re.finditer(r"\S+", text)]
+    assert [(s["start"], s["end"]) for s in spans if s["kind"] == "email"] == found
