@@ -25,7 +25,10 @@ def good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def own_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the lines that another one keeps."""
-    cleaned = line_dedup.drop_shared_lines(docs)
+    # columns that the operator would replace keep their values under other names meanwhile
+    own = {c: f"__own_{c}" for c in docs.columns if c in ("n_lines", "n_dropped")}
+    cleaned = line_dedup.drop_shared_lines(docs.withColumnsRenamed(own)).drop("n_lines", "n_dropped")
+    cleaned = cleaned.withColumnsRenamed({new: c for c, new in own.items()})
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
