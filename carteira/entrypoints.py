@@ -19,12 +19,13 @@ from carteira.operators.snapshots import DETAIL_COLUMNS, SNAPSHOT
 from carteira.plans import aggregate_job as agg_job
 from carteira.plans import detail_job as det_job
 from carteira.plans import snapshot_job as snap_job
+from carteira.plans import summaries
 from carteira.plans.tables import DETAIL_SPEC, recover_partitions, replace_partitions, write_by_path
-from carteira.session import cut_lineage, read_table
+from carteira.session import cut_lineage, read_table, stage
 from carteira.sources.landed import snapshot_files
 from carteira.sources.html_pages import extract_tables, table_rows
 from carteira.streaming import ingest as stream_ingest
-from carteira.streaming import monitors
+from carteira.streaming import monitors, run_alerts
 from carteira.workspace import Workspace
 
 
@@ -228,6 +229,13 @@ def pages_to_aggregate(spark, d):
     return spark.table(agg).select(*aggregate.AGGREGATE_COLUMNS)
 
 
+def unlisted_page_columns(spark, d):
+    """Values of page columns that the catalog doesn't list, read back from where snapshot rows keep them."""
+    rows, _ = pages.snapshot_rows(pages.page_tables(_pages(spark, d)))
+    kept = pages.with_unlisted_columns(rows, read_table(spark, d, "catalog_columns"))
+    return pages.unlisted_page_columns(stage(kept.drop("header", "names", "cells"), "open_snapshot_rows"))
+
+
 def page_stream_extraction(spark, d):
     ws = Workspace(spark, "page_stream")
     stream = spark.readStream.schema(_pages(spark, d).schema).option("pathGlobFilter", "index_pages.parquet").parquet(d)
@@ -288,6 +296,10 @@ def restatement_history(spark, d):
     return restatements.restatement_history(_landed(spark, d))
 
 
+def backtest_portfolios(spark, d):
+    return restatements.portfolios_as_known(_landed(spark, d))
+
+
 def stage_reconciliation(spark, d):
     return restatements.stage_reconciliation(_pages(spark, d), _landed(spark, d), _detail(spark, d))
 
@@ -298,6 +310,12 @@ def late_arrival_monitor(spark, d):
     return monitors.late_arrival_monitor(spark, stream, ws.path("state"))
 
 
+def incomplete_run_alerts(spark, d):
+    ws = Workspace(spark, "run_alerts")
+    stream = stream_ingest.landed_stream(spark, d, "landed_files.parquet")
+    return run_alerts.incomplete_run_alerts(spark, stream, ws.path("state"))
+
+
 # ------------------------------------------------------------------- table jobs
 
 
@@ -394,6 +412,24 @@ def dedupe_detail(spark, d):
     return spark.table(detail).select(*DETAIL_COLUMNS)
 
 
+def distinct_tickers_by_range(spark, d):
+    ws = Workspace(spark, "ticker_sketches")
+    sketches = ws.table("ticker_sketches", summaries.TICKER_SKETCH_SPEC)
+    summaries.refresh_ticker_sketches(_detail(spark, d), sketches)
+    return summaries.distinct_tickers_by_range(spark, sketches)
+
+
+def ticker_dossier(spark, d):
+    """The dossier of the company that last announced a corporate action."""
+    ws = Workspace(spark, "ticker_dossier")
+    table = f"{ws.database}.detail_by_ticker"
+    summaries.write_by_ticker(_detail(spark, d), table)
+    summaries.create_ticker_dossier(spark, table)
+    last = F.max_by("codigo", F.struct("published_at", "notice_id"))
+    ticker = read_table(spark, d, "index_notices").filter(F.col("codigo").isNotNull()).agg(last).first()[0]
+    return spark.sql("SELECT * FROM ticker_dossier(CAST(:ticker AS STRING))", args={"ticker": ticker})
+
+
 def clean_snapshot_view(spark, d):
     ws = Workspace(spark, "clean_view")
     clean = quality.clean_snapshots(_detail(spark, d))

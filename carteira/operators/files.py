@@ -178,6 +178,7 @@ def quarantined(lines: DataFrame) -> DataFrame:
 _CATALOG_TYPES = {
     "string": "string", "int": "int", "bigint": "bigint", "double": "double", "float": "double",
     "boolean": "boolean", "date": "date", "timestamp": "timestamp", "variant": "variant",
+    "binary": "binary",
 }
 
 

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import datetime, time, timedelta, timezone
 from functools import reduce
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carteira.functions.dates import LOCAL_ZONE, local_day_key
 from carteira.functions.numbers import parse_grouped_integer
 from carteira.operators.pages import page_tables, snapshot_rows
 from carteira.operators.snapshots import SNAPSHOT
-from carteira.sources.landed import snapshot_files, snapshot_lines
+from carteira.session import cut_lineage
+from carteira.sources.landed import snapshot_files, snapshot_lines, typed_detail
 
 
 def _totals(quantity: Column | str) -> list[Column]:
@@ -50,6 +54,57 @@ def restatement_history(objects: DataFrame) -> DataFrame:
     )
 
 
+def weekday_mornings(first: datetime, last: datetime, hour: int = 9, zone: str = LOCAL_ZONE) -> list[datetime]:
+    """``hour`` o'clock in ``zone`` on every Monday to Friday between two instants, both included."""
+    local = ZoneInfo(zone)
+    day, found = first.astimezone(local).date(), []
+    while (at := datetime.combine(day, time(hour), local)) <= last:
+        if at >= first and day.weekday() < 5:
+            found.append(at)
+        day += timedelta(days=1)
+    return found
+
+
+def known_versions(versions: DataFrame, times: list[datetime]) -> DataFrame:
+    """For each index and its latest snapshot known at each of ``times``: (index_code, times, anomesdia, version, run_kind, run_ref).
+
+    ``versions`` are those of one portfolio type.  A snapshot once known stays known,
+    so one running maximum over an index's arrivals gives all reports at once; each
+    arrival then takes the times up to the next one, in microseconds.
+    """
+    arrivals = Window.partitionBy("index_code").orderBy("known_from")
+    latest = F.max(F.struct("anomesdia", "version", "run_kind", "run_ref")).over(arrivals)
+    states = versions.select("index_code", "known_from", latest.alias("latest")).distinct()
+    start, end = F.unix_micros("known_from"), F.unix_micros(F.lead("known_from").over(arrivals))
+    epoch = datetime(1970, 1, 1, tzinfo=timezone.utc)
+    instants = F.array(*[F.lit((t - epoch) // timedelta(microseconds=1)).cast("long") for t in times])
+    states = states.withColumns({"start": start, "end": end}).withColumn(
+        "times", F.filter(instants, lambda t: (t >= F.col("start")) & (F.col("end").isNull() | (t < F.col("end"))))
+    )
+    return states.filter(F.size("times") > 0).select("index_code", "times", "latest.*")
+
+
+def portfolios_as_known(objects: DataFrame, times: list[datetime] | None = None) -> DataFrame:
+    """Each index's daily portfolio as it was known at each of ``times``, by default every weekday at 9.
+
+    Files that landed after a report time change none of its rows.  Rows are joined
+    once per version and only then repeated for the reports that show it.
+    """
+    versions = cut_lineage(restatement_history(objects).filter(F.col("ingestion_type") == "daily"))
+    if times is None:
+        first, last = versions.agg(F.min(F.unix_micros("known_from")), F.max(F.unix_micros("known_from"))).first()
+        instant = lambda micros: datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=micros)
+        times = [] if first is None else weekday_mornings(instant(first), instant(last))
+    shown = known_versions(versions, times).withColumnRenamed("anomesdia", "name_day")
+    lines = snapshot_lines(objects).filter(F.col("ingestion_type") == "daily")
+    rows = lines.join(shown, ["index_code", "name_day", "run_kind", "run_ref"])
+    typed = typed_detail(rows, "times").withColumn("report", F.explode("times"))
+    return typed.select(
+        local_day_key(F.timestamp_micros("report")).alias("report_day"), "index_code",
+        F.col("anomesdia").alias("snapshot_day"), "codigo", "qtde_teorica", "percentual_participacao",
+    )
+
+
 def _newest(runs: DataFrame, order: str) -> DataFrame:
     """Rows and total of the newest run of each snapshot."""
     newest = F.max_by(F.struct("row_count", "sum_qtde_teorica"), order).alias("newest")

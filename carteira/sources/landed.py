@@ -111,28 +111,30 @@ def bound_lines(files: DataFrame) -> DataFrame:
     empty ones; it is null for lines that have none.
     """
     lines = explode_lines(files)
-    pairs = F.filter(
-        F.arrays_zip(F.col("names").alias("key"), F.slice("fields", 1, F.size("names")).alias("value")),
-        lambda p: p["value"].isNotNull() & ~p["key"].isin(LINE_COLUMNS),
-    )
-    others = F.when(F.forall("names", lambda n: n.isin(LINE_COLUMNS)), F.lit(None)).otherwise(pairs)
     return lines.select(
         "file_id", "bucket", "object_key", "landed_at", "index_code", "name_day",
         "run_kind", "run_ref", "run_order", "collides", "line_no",
         *[bind_by_name(F.col("names"), F.col("fields"), c).alias(c) for c in LINE_COLUMNS],
-        first_values(others).alias("unlisted"),
+        unlisted_values("names", "fields", LINE_COLUMNS).alias("unlisted"),
     )
 
 
-def first_values(pairs: Column) -> Column:
-    """Structs (key, value) as a map with the first value of each key; null without any."""
-    keys = pairs["key"]
-    first = F.filter(pairs, lambda p, i: F.array_position(keys, p["key"]) == i + 1)
-    return F.when(F.size(pairs) > 0, F.map_from_entries(first))
+def unlisted_values(names: str, values: str, listed: list[str]) -> Column:
+    """A map from each name outside ``listed`` to its value, without null and empty ones; null if none is left.
+
+    Of several columns with one name the first counts.
+    """
+    first = lambda name: F.get(values, (F.array_position(names, name) - 1).cast("int"))
+    others = F.filter(F.array_distinct(names), lambda name: ~name.isin(listed))
+    pairs = F.filter(
+        F.transform(others, lambda name: F.struct(name.alias("key"), first(name).alias("value"))),
+        lambda pair: F.coalesce(pair["value"], F.lit("")) != "",
+    )
+    return F.when(F.size(pairs) > 0, F.map_from_entries(pairs))
 
 
-def typed_detail(lines: DataFrame) -> DataFrame:
-    """Snapshot lines -> detail columns: pt-BR numbers parsed, day from the name."""
+def typed_detail(lines: DataFrame, *keep: str) -> DataFrame:
+    """Snapshot lines -> detail columns: pt-BR numbers parsed, day from the name.  Columns ``keep`` stay as they are."""
     return lines.select(
         "codigo",
         "acao",
@@ -143,6 +145,7 @@ def typed_detail(lines: DataFrame) -> DataFrame:
         "ingestion_type",
         "index_code",
         F.to_variant_object("unlisted").alias("unlisted"),
+        *keep,
     )
 
 
