@@ -172,8 +172,8 @@ def find_benchmark_items(
     passage starts and ``other_values`` tells whether its values differ from
     the benchmark's.
 
-    Items under ``width`` words are one window and are found as a whole.  Of
-    items with equal text only the smallest id is reported.  Null and empty
+    Items under ``width`` words are one window and are found as a whole.  Items
+    with equal text are searched once and all reported.  Null and empty
     texts and items without a letter or digit match nothing; repeated document
     rows count as one.
     """
@@ -182,6 +182,8 @@ def find_benchmark_items(
     form = lambda df, key: f"id {df.schema[key].dataType.simpleString()}, at int, hash long, reading int, slots array<string>, n_words int"
     items = benchmark.select(F.col(item_col).alias("id"), text(item_text_col)).groupBy("text").agg(F.min("id").alias("id"))
     items = items.filter(F.col("text").rlike(r"[\p{L}\p{N}]"))
+    every = benchmark.select(F.col(item_col).alias("every"), text(item_text_col)).distinct()
+    same_text = every.join(items.withColumnRenamed("id", "searched"), "text").select("searched", "every")
     indexed = stage(
         items.select("id", "text").mapInPandas(windows(width, list(range(1, width + 1))), form(benchmark, item_col)),
         "benchmark_windows",
@@ -232,8 +234,9 @@ def find_benchmark_items(
     return (
         aligned.select("id", "item", F.array_max(passages).alias("best")).filter("best is not null")
         .groupBy("id", "item").agg(F.max("best").alias("best"))
+        .join(same_text, F.col("item").eqNullSafe(F.col("searched")))
         .select(
-            F.col("id").alias(id_col), F.col("item").alias(item_col), (-F.col("best")["before"]).alias("at"),
+            F.col("id").alias(id_col), F.col("every").alias(item_col), (-F.col("best")["before"]).alias("at"),
             F.col("best")["n_words"].alias("n_words"), F.col("best")["other"].alias("other_values"),
         )
     )

@@ -19,7 +19,7 @@ def find(spark, texts, items):
 def test_copies_and_new_values_are_found_and_mixed_values_are_not(spark):
     texts = [FILLER + ITEM + " " + FILLER, FILLER + NEW, FILLER * 50, None, "", ITEM.lower(), MIXED]
     found = find(spark, texts, [ITEM, ITEM, None, "", "too short"])
-    assert {k for k in found if k[0] < 6} == {(0, 0), (1, 0), (5, 0)}
+    assert {k for k in found if k[0] < 6} == {(0, 0), (0, 1), (1, 0), (1, 1), (5, 0), (5, 1)}
     assert not found[0, 0]["other_values"] and found[1, 0]["other_values"]
     assert found[0, 0]["at"] == len(FILLER.split())
     assert found[0, 0]["n_words"] == len(ITEM.split())
@@ -53,3 +53,12 @@ def test_whole_items_in_the_documents(spark, sf001):
     items = {r["item_id"]: " ".join((r["text"] or "").split()) for r in spark.read.parquet(f"{sf001}/benchmark.parquet").collect()}
     expected = {(d, i) for d, t in docs.items() for i, b in items.items() if b and b in t}
     assert expected and {(r["doc_id"], r["item_id"]) for r in benchmark_leaks(spark, sf001).collect()} == expected
+
+
+def test_items_with_equal_text_are_all_reported(spark):
+    text = "A made-up question asks how many words a sentence like this one has when read aloud twice?"
+    items = spark.createDataFrame([("q1", text), ("q2", text), ("q2", text), ("q3", text.replace("twice", "thrice in a row"))],
+                                  "item_id string, text string")
+    docs = spark.createDataFrame([(7, f"Well. {text} So it goes."), (8, "Nothing of it.")], "doc_id long, text string")
+    found = decontamination.find_benchmark_items(docs, items).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(7, "q1"), (7, "q2"), (7, "q3")]
