@@ -103,3 +103,21 @@ def packing_crc_of_empty(spark):
 
     docs = spark.createDataFrame([(1, None)], "doc_id long, text string")
     return packing.pack_texts(docs).select(F.crc32("ids")).first()[0]
+
+
+def test_pieces_of_every_document_have_the_tokens_of_the_library(spark, sf001):
+    from carteira.llm.queries import packed_sequences
+
+    default = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").collect()
+    encoded = default.encode_batch([r["text"] or "" for r in docs], add_special_tokens=False)
+    ids = {r["doc_id"]: np.array([*e.ids, 1], "<u4") for r, e in zip(docs, encoded, strict=True)}
+    found = pieces(packed_sequences(spark, sf001))
+    assert found.keys() == ids.keys()
+    for doc, own in found.items():
+        at = 0
+        for r in own:
+            assert (r["start"], r["doc_tokens"]) == (at, len(ids[doc]))
+            assert r["ids_crc32"] == zlib.crc32(ids[doc][at : at + r["length"]].tobytes())
+            at += r["length"]
+        assert at == len(ids[doc])
