@@ -19,7 +19,7 @@ from carteira.operators.snapshots import DETAIL_COLUMNS, SNAPSHOT
 from carteira.plans import aggregate_job as agg_job
 from carteira.plans import detail_job as det_job
 from carteira.plans import snapshot_job as snap_job
-from carteira.plans import summaries
+from carteira.plans import repair, summaries
 from carteira.plans.tables import DETAIL_SPEC, recover_partitions, replace_partitions, write_by_path
 from carteira.session import cut_lineage, read_table, stage
 from carteira.sources.landed import snapshot_files
@@ -139,6 +139,10 @@ def adjusted_quantity_history(spark, d):
     return notices.adjusted_quantity_history(_detail(spark, d), read_table(spark, d, "index_notices"))
 
 
+def corporate_action_audit(spark, d):
+    return notices.corporate_action_audit(_detail(spark, d), read_table(spark, d, "index_notices"))
+
+
 # ------------------------------------------------------------- quality reports
 
 
@@ -296,6 +300,12 @@ def restatement_history(spark, d):
     return restatements.restatement_history(_landed(spark, d))
 
 
+def detail_change_feed(spark, d):
+    return restatements.detail_changes(_landed(spark, d)).select(
+        *SNAPSHOT, "version", "changed_at", *restatements.ROW_VALUES, "change"
+    )
+
+
 def backtest_portfolios(spark, d):
     return restatements.portfolios_as_known(_landed(spark, d))
 
@@ -412,6 +422,15 @@ def dedupe_detail(spark, d):
     return spark.table(detail).select(*DETAIL_COLUMNS)
 
 
+def repair_detail_gaps(spark, d):
+    """Repair the published table; every row then says which stage supplied its snapshot."""
+    ws = Workspace(spark, "repair")
+    detail = _published_detail(spark, d, ws)
+    repaired = repair.repair_gaps(spark, _landed(spark, d), _pages(spark, d), detail, ws.aggregate_table())
+    source = F.coalesce("source", F.lit("detail")).alias("source")
+    return spark.table(detail).join(repaired, SNAPSHOT, "left").select(*DETAIL_COLUMNS, source)
+
+
 def distinct_tickers_by_range(spark, d):
     ws = Workspace(spark, "ticker_sketches")
     sketches = ws.table("ticker_sketches", summaries.TICKER_SKETCH_SPEC)

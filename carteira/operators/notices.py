@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carteira.functions.dates import date_to_day_key, local_day_key
-from carteira.operators.snapshots import daily_rows, snapshot_values
+from carteira.operators.snapshots import consecutive_pairs, daily_rows, snapshot_values
 
 
 def standing_events(notices: DataFrame, kind: str) -> DataFrame:
@@ -72,6 +72,23 @@ def _product(factors: Column) -> Column:
     return F.aggregate(factors, F.lit(1.0), lambda total, factor: total * factor)
 
 
+def _adjustments(notices: DataFrame) -> DataFrame:
+    """Standing corporate actions that name a ticker and a factor."""
+    return standing_events(notices, "adjustment").filter(F.col("codigo").isNotNull() & F.col("factor").isNotNull())
+
+
+def _by_ticker(adjustments: DataFrame) -> DataFrame:
+    """Each ticker's ``actions`` in an index as one list, which the company's history bounds."""
+    return adjustments.groupBy("index_code", "codigo").agg(
+        F.array_sort(F.collect_list(F.struct("effective_day", "factor"))).alias("actions")
+    )
+
+
+def _actions_where(holds) -> Column:
+    """The ``actions`` that ``holds`` accepts; an empty list for tickers without any."""
+    return F.coalesce(F.filter("actions", holds), F.array().cast("array<struct<effective_day:string,factor:double>>"))
+
+
 def adjusted_quantity_history(detail: DataFrame, notices: DataFrame) -> DataFrame:
     """Past theoretical quantities of the daily portfolios, restated for later corporate actions.
 
@@ -81,19 +98,10 @@ def adjusted_quantity_history(detail: DataFrame, notices: DataFrame) -> DataFram
     """
     daily = daily_rows(detail)
     latest = daily.groupBy("index_code").agg(F.max("anomesdia").alias("latest_day"))
-    actions = (
-        standing_events(notices, "adjustment")
-        .filter(F.col("codigo").isNotNull() & F.col("factor").isNotNull())
-        .join(latest, "index_code").filter(F.col("effective_day") <= F.col("latest_day"))
-        .groupBy("index_code", "codigo")
-        .agg(F.array_sort(F.collect_list(F.struct("effective_day", "factor"))).alias("actions"))
-    )
+    applied = _adjustments(notices).join(latest, "index_code").filter(F.col("effective_day") <= F.col("latest_day"))
     quantities = snapshot_values(daily, ["index_code", "anomesdia"]).filter(F.col("qtde").isNotNull())
-    later = F.coalesce(
-        F.filter("actions", lambda a: a["effective_day"] > F.col("anomesdia")),
-        F.array().cast("array<struct<effective_day:string,factor:double>>"),
-    )
-    return quantities.join(actions, ["index_code", "codigo"], "left").withColumn("later", later).select(
+    later = _actions_where(lambda a: a["effective_day"] > F.col("anomesdia"))
+    return quantities.join(_by_ticker(applied), ["index_code", "codigo"], "left").withColumn("later", later).select(
         "index_code", "anomesdia", "codigo", F.col("qtde").alias("qtde_teorica"),
         F.size("later").cast("long").alias("adjustments"),
         (F.col("qtde") * _product(F.col("later.factor"))).alias("adjusted_qtde"),
@@ -120,3 +128,75 @@ FROM (
   FROM q LEFT JOIN a ON a.index_code = q.index_code AND a.codigo = q.codigo AND a.effective_day > q.anomesdia
   GROUP BY ALL)
 """
+
+
+def corporate_action_audit(detail: DataFrame, notices: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """Announced corporate actions against the quantities that daily portfolios show around them.
+
+    One row for each ticker and loaded day on which an action takes effect, or
+    on which the quantity changed without a rebalance.  ``status`` is
+
+    * ``rebalanced`` if a rebalance falls there too, so that nothing can be said,
+    * ``unannounced`` if the quantity changed without an action,
+    * ``confirmed`` if it changed by the product of the factors, give or take ``tolerance``,
+    * ``contradicted`` if it changed by anything else, or not at all.
+
+    Tickers without a quantity on both days are left out.
+    """
+    quantities = snapshot_values(daily_rows(detail), ["index_code", "anomesdia"]).drop("weight")
+    pairs = consecutive_pairs(quantities, ["index_code"], ["qtde"]).filter("qtde is not null and prev_qtde is not null")
+    rebalances = standing_events(notices, "rebalance").groupBy("index_code").agg(
+        F.collect_set("effective_day").alias("rebalance_days")
+    )
+    falls_here = lambda day: (day > F.col("prev_anomesdia")) & (day <= F.col("anomesdia"))
+    seen = (
+        pairs.join(_by_ticker(_adjustments(notices)), ["index_code", "codigo"], "left")
+        .join(rebalances, "index_code", "left")
+        .withColumns({
+            "here": _actions_where(lambda a: falls_here(a["effective_day"])),
+            "rebalanced": F.coalesce(F.exists("rebalance_days", falls_here), F.lit(False)),
+        })
+        .filter((F.size("here") > 0) | ((F.col("qtde") != F.col("prev_qtde")) & ~F.col("rebalanced")))
+        .withColumns({
+            "expected_ratio": _product(F.col("here.factor")),
+            "ratio": F.try_divide(F.col("qtde").cast("double"), F.col("prev_qtde").cast("double")),
+        })
+    )
+    as_announced = F.abs(F.col("ratio") - F.col("expected_ratio")) <= tolerance * F.abs("expected_ratio")
+    return seen.select(
+        "index_code", "codigo", "anomesdia", "prev_anomesdia", "prev_qtde", "qtde",
+        F.size("here").cast("long").alias("adjustments"), "expected_ratio", "ratio",
+        F.when(F.col("rebalanced"), "rebalanced").when(F.size("here") == 0, "unannounced")
+        .when(as_announced, "confirmed").otherwise("contradicted").alias("status"),
+    )
+
+
+CORPORATE_ACTION_AUDIT_SQL = """
+WITH e AS (
+  SELECT kind, index_code, codigo, strftime(effective_date, '%Y%m%d') AS effective_day, factor
+  FROM (SELECT *, row_number() OVER (
+          PARTITION BY kind, index_code, event_ref ORDER BY published_at DESC, notice_id DESC) AS n FROM index_notices)
+  WHERE n = 1 AND status <> 'withdrawn' AND effective_date IS NOT NULL
+    AND (kind = 'rebalance' OR (kind = 'adjustment' AND codigo IS NOT NULL AND factor IS NOT NULL))),
+v AS (SELECT index_code, anomesdia, codigo, max(qtde_teorica) AS qtde
+      FROM portfolio_detail WHERE ingestion_type = 'daily' GROUP BY ALL),
+d AS (SELECT index_code, anomesdia, lag(anomesdia) OVER (PARTITION BY index_code ORDER BY anomesdia) AS prev_anomesdia
+      FROM (SELECT DISTINCT index_code, anomesdia FROM v) s),
+p AS (
+  SELECT d.index_code, c.codigo, d.anomesdia, d.prev_anomesdia, b.qtde AS prev_qtde, c.qtde,
+         CASE WHEN b.qtde <> 0 THEN CAST(c.qtde AS DOUBLE) / b.qtde END AS ratio
+  FROM d JOIN v c ON c.index_code = d.index_code AND c.anomesdia = d.anomesdia
+         JOIN v b ON b.index_code = d.index_code AND b.anomesdia = d.prev_anomesdia AND b.codigo = c.codigo
+  WHERE c.qtde IS NOT NULL AND b.qtde IS NOT NULL),
+a AS (
+  SELECT p.*, count(e.factor) AS adjustments, coalesce(product(e.factor), 1) AS expected_ratio,
+         EXISTS (SELECT 1 FROM e r WHERE r.kind = 'rebalance' AND r.index_code = p.index_code
+                 AND r.effective_day > p.prev_anomesdia AND r.effective_day <= p.anomesdia) AS rebalanced
+  FROM p LEFT JOIN e ON e.kind = 'adjustment' AND e.index_code = p.index_code AND e.codigo = p.codigo
+                    AND e.effective_day > p.prev_anomesdia AND e.effective_day <= p.anomesdia
+  GROUP BY ALL)
+SELECT index_code, codigo, anomesdia, prev_anomesdia, prev_qtde, qtde, adjustments, expected_ratio, ratio,
+       CASE WHEN rebalanced THEN 'rebalanced' WHEN adjustments = 0 THEN 'unannounced'
+            WHEN abs(ratio - expected_ratio) <= 0.01 * abs(expected_ratio) THEN 'confirmed' ELSE 'contradicted' END AS status
+FROM a WHERE adjustments > 0 OR (qtde <> prev_qtde AND NOT rebalanced)
+"""

@@ -54,6 +54,49 @@ def restatement_history(objects: DataFrame) -> DataFrame:
     )
 
 
+#: What tells two rows of one snapshot apart.
+ROW_VALUES = ["codigo", "acao", "tipo", "qtde_teorica", "percentual_participacao"]
+
+
+def detail_changes(objects: DataFrame, since: datetime | None = None) -> DataFrame:
+    """The rows that each newly arrived run adds to the detail table or takes from it.
+
+    ``change`` is the number of copies that came (above 0) or went (below 0) at
+    ``changed_at``.  A row with one altered value goes once and comes once, and a
+    run with the same rows as the one before changes nothing.  With ``since``,
+    only changes after that instant are given, and only the runs they involve are compared.
+    """
+    versions = cut_lineage(restatement_history(objects)).select(
+        "index_code", F.col("anomesdia").alias("name_day"), "ingestion_type", "run_kind", "run_ref",
+        "version", "known_from", "known_to",
+    )
+    after = lambda at: F.lit(True) if since is None else F.col(at) > F.lit(since)
+    versions = versions.filter(after("known_from") | after("known_to"))
+    lines = snapshot_lines(objects).join(versions, ["index_code", "name_day", "ingestion_type", "run_kind", "run_ref"])
+    # a run's rows come when it takes over and go when the next one does
+    comes = F.struct(F.col("version"), F.col("known_from").alias("changed_at"), F.lit(1).alias("copies"))
+    goes = F.struct((F.col("version") + 1).alias("version"), F.col("known_to").alias("changed_at"), F.lit(-1).alias("copies"))
+    moves = typed_detail(lines.withColumn("moves", F.array(comes, goes)), "moves").select(
+        *SNAPSHOT, *ROW_VALUES, F.inline("moves")
+    )
+    return (
+        moves.filter(F.col("changed_at").isNotNull() & after("changed_at"))
+        .groupBy(*SNAPSHOT, "version", "changed_at", *ROW_VALUES).agg(F.sum("copies").alias("change"))
+        .filter("change <> 0")
+    )
+
+
+def apply_changes(detail: DataFrame, changes: DataFrame) -> DataFrame:
+    """``detail`` after ``changes``, as :func:`detail_changes` gives them.
+
+    Copies are added up, so changes can be applied all at once or in portions, in order.
+    """
+    row = [*SNAPSHOT, *ROW_VALUES]
+    counted = detail.groupBy(*row).agg(F.count("*").alias("change")).unionByName(changes.select(*row, "change"))
+    copies = counted.groupBy(*row).agg(F.sum("change").alias("copies")).filter("copies > 0")
+    return copies.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*detail.columns)
+
+
 def weekday_mornings(first: datetime, last: datetime, hour: int = 9, zone: str = LOCAL_ZONE) -> list[datetime]:
     """``hour`` o'clock in ``zone`` on every Monday to Friday between two instants, both included."""
     local = ZoneInfo(zone)
