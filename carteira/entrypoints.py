@@ -543,7 +543,7 @@ def quantity_anomaly_detection(spark, d):
 def membership_forecast(spark, d):
     from carteira.operators.insights import membership_forecast as forecast
 
-    result, metrics = forecast(_detail(spark, d))
+    result, metrics = forecast(_detail(spark, d), read_table(spark, d, "index_notices"))
     return result.withColumns({k: F.lit(v).cast("double") for k, v in metrics.items()})
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carteira.operators.graph import connected_components
+from carteira.operators.notices import rebalance_due
 from carteira.operators.portfolio import index_overlap
 from carteira.operators.snapshots import consecutive_pairs, daily_rows, series_days, snapshot_values
 from carteira.session import stage
@@ -127,10 +128,13 @@ def quantity_anomalies(detail: DataFrame, min_jump: float = 0.4, min_z: float =
     )
 
 
-def membership_features(detail: DataFrame, horizon: int = 20) -> DataFrame:
+def membership_features(detail: DataFrame, notices: DataFrame, horizon: int = 20) -> DataFrame:
     """Per (index, loaded day, ticker seen in either portfolio that day): features
     and the label ``member_later`` = in the daily portfolio ``horizon`` loaded
-    days later (null when that day is not loaded yet)."""
+    days later (null when that day is not loaded yet).
+
+    ``next_member`` says whether the ticker is in the portfolio that should hold
+    by then: the theoretical one if a rebalance is due, else today's."""
     vals = snapshot_values(detail, ["index_code", "anomesdia", "ingestion_type"])
     per = vals.groupBy("index_code", "anomesdia", "codigo").agg(
         F.max((F.col("ingestion_type") == "daily").cast("int")).alias("in_daily"),
@@ -140,11 +144,14 @@ def membership_features(detail: DataFrame, horizon: int = 20) -> DataFrame:
     )
     days = series_days(daily_rows(detail), ["index_code"])
     numbered = per.join(days.select("index_code", "anomesdia", "day_no"), ["index_code", "anomesdia"])
+    numbered = numbered.join(rebalance_due(days, notices, horizon), ["index_code", "anomesdia"])
     hist = Window.partitionBy("index_code", "codigo").orderBy("day_no")
+    has_quarter = F.max("in_quarter").over(Window.partitionBy("index_code", "anomesdia")) == 1
     feats = numbered.withColumns(
         {
             "days_in_daily": F.sum("in_daily").over(hist.rowsBetween(Window.unboundedPreceding, 0)),
             "recent_daily": F.avg("in_daily").over(hist.rowsBetween(-5, 0)),
+            "next_member": F.when(F.col("due") & has_quarter, F.col("in_quarter")).otherwise(F.col("in_daily")),
             "weight_rank": F.percent_rank().over(
                 Window.partitionBy("index_code", "anomesdia").orderBy(F.coalesce("daily_weight", F.lit(0.0)))
             ),
@@ -164,12 +171,14 @@ def membership_features(detail: DataFrame, horizon: int = 20) -> DataFrame:
     )
 
 
-FEATURES = ["in_daily", "in_quarter", "daily_weight", "quarter_weight", "days_in_daily", "recent_daily", "weight_rank"]
+FEATURES = ["next_member", "in_daily", "in_quarter", "daily_weight", "quarter_weight", "days_in_daily", "recent_daily", "weight_rank"]
 
 
-def membership_forecast(detail: DataFrame, horizon: int = 20, holdout_share: float = 0.2) -> tuple[DataFrame, dict]:
+def membership_forecast(
+    detail: DataFrame, notices: DataFrame, horizon: int = 20, holdout_share: float = 0.2
+) -> tuple[DataFrame, dict]:
     """Forecast each ticker's membership of an index ``horizon`` loaded days
-    ahead from daily and theoretical (quarter) snapshots.
+    ahead from daily and theoretical (quarter) snapshots and rebalance notices.
 
     A logistic regression (Spark ML, trained on the executors) learns from
     the earlier labelled days of each index; the last ``holdout_share`` of
@@ -184,7 +193,7 @@ def membership_forecast(detail: DataFrame, horizon: int = 20, holdout_share: flo
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
     from pyspark.ml.feature import VectorAssembler
 
-    data = stage(membership_features(detail, horizon), "membership_features")
+    data = stage(membership_features(detail, notices, horizon), "membership_features")
     ends = data.groupBy("index_code").agg(
         F.max(F.when(F.col("member_later").isNotNull(), F.col("day_no"))).alias("_last_labelled"),
         F.max("day_no").alias("_max_day"),

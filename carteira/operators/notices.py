@@ -68,6 +68,36 @@ FROM e
 """
 
 
+def rebalance_due(days: DataFrame, notices: DataFrame, horizon: int) -> DataFrame:
+    """``days`` (index_code, anomesdia) with ``due``: whether a rebalance is expected within ``horizon`` weekdays.
+
+    Only notices published by the end of each day count, so that the past can be
+    replayed.  Where nothing is announced yet, the time between the last two
+    rebalances tells when the next one should come.
+    """
+    said = F.struct("published_at", "notice_id", F.when(F.col("status") != "withdrawn", F.col("effective_date")).alias("effective"))
+    events = (
+        notices.filter(F.col("kind") == "rebalance")
+        .groupBy("index_code", "event_ref").agg(F.collect_list(said).alias("notices"))
+        .groupBy("index_code").agg(F.collect_list("notices").alias("events"))
+    )
+    day = F.try_to_date("anomesdia", "yyyyMMdd")
+    by_then = lambda notice: local_day_key(notice["published_at"]) <= F.col("anomesdia")
+    known = F.array_compact(F.transform("events", lambda own: F.array_max(F.filter(own, by_then))["effective"]))
+    last, before = F.get("past", F.lit(0)), F.get("past", F.lit(1))
+    return (
+        days.select("index_code", "anomesdia").distinct().join(events, "index_code", "left")
+        .withColumn("known", F.array_distinct(known)).withColumns({
+            "past": F.sort_array(F.filter("known", lambda d: d <= day), asc=False),
+            "coming": F.array_min(F.filter("known", lambda d: d > day)),
+        })
+        .withColumn("next", F.coalesce("coming", F.date_add(last, F.datediff(last, before))))
+        .select("index_code", "anomesdia", F.coalesce(
+            (F.col("next") > day) & (F.col("next") <= F.date_add(day, horizon * 7 // 5)), F.lit(False)
+        ).alias("due"))
+    )
+
+
 def _product(factors: Column) -> Column:
     return F.aggregate(factors, F.lit(1.0), lambda total, factor: total * factor)
 
