@@ -6,7 +6,8 @@ Windows of template words are hashed and joined; windows that line up in a
 document and a benchmark item are then checked as a whole.  A question with
 other values must still use them consistently: what was one value in the
 benchmark is one value in the document.  Words that are copied as they are
-count whatever became of the values around them.
+count whatever became of the values around them.  A name or number of several
+words is one value, so that "Anna" can become "Mary Ann".
 
 Which words are names can't be told for sure, as sentences start with capitals
 too.  So every text is read in several ways, from each word standing for itself
@@ -45,8 +46,10 @@ ENDS_SENTENCE = re.compile(r"[.!?:…][\"')\]»”’]*$")
 HASH, PLACEHOLDER, CAPITAL, STOP = (1 << 59) - 1, 59, 1 << 61, 1 << 62
 SLOT_NUMBER, SLOT_NAME, SLOT_UNIT = 1, 2, 3
 
-#: Ways to read a text, as ``readings`` lists them.
-READINGS = 4
+#: Ways to read a text: those that ``readings`` lists, and the last of them with one placeholder for each whole name
+#: or number.  Its windows lie elsewhere in the text, so their hashes are kept apart from the others'.
+READINGS = 5
+WHOLE_VALUES, APART = READINGS - 1, np.uint64(0x5851F42D4C957F2D)
 
 #: Texts are hashed together until they have so many words.
 WORDS_AT_A_TIME = 100_000
@@ -85,6 +88,12 @@ def readings(codes: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
     return [words, values, np.where(capital & ~starts, SLOT_NAME, values), np.where(capital, SLOT_NAME, values)]
 
 
+def value_starts(numbers: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Where words and whole values start: a name or number that goes on within its sentence is left out."""
+    goes_on = (numbers[1:] == numbers[:-1]) & (numbers[1:] <= SLOT_NAME) & ~starts[1:]
+    return np.flatnonzero(np.append(True, ~goes_on))
+
+
 def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
     """A 64-bit hash of each run of ``width`` numbers."""
     n = len(words) - width + 1
@@ -113,13 +122,15 @@ def _parts(batch: pd.DataFrame) -> Iterator[tuple[list, list[str], np.ndarray]]:
 
 
 def windows(width: int, widths: list[int], bitmap=None):
-    """A function for mapInPandas from (id, text) to (id, at, hash, reading, slots, n_words).
+    """A function for mapInPandas from (id, text) to (id, at, word, hash, reading, slots, n_words).
 
-    ``slots`` are the words in the window that became placeholders.  Windows
+    ``slots`` are the values in the window that became placeholders.  ``at`` and
+    ``n_words`` count a whole value as one word where the reading does, and
+    ``word`` is the window's first word in the text.  Windows
     say too little if fewer than half of ``width`` words are left beside them,
     and are skipped.  A window that is the same in several readings is given
     for the first.  Without a bitmap, windows under ``width`` words must be
-    whole texts.
+    whole texts, in which each word of a value counts.
     """
 
     def made(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -128,11 +139,16 @@ def windows(width: int, widths: list[int], bitmap=None):
             raw = np.fromiter(map(codes.__getitem__, words), np.int64, len(words))
             starts = np.append(True, raw[:-1] & STOP != 0)
             starts[bounds[:-1]] = True
-            read, sizes, out = readings(raw, starts), np.diff(bounds), []
+            read, every, out = readings(raw, starts), np.arange(len(words) + 1), []
+            whole = value_starts(read[-1], starts)
+            forms = [(own, every, bounds) for own in read]
+            forms.append((read[-1][whole], np.append(whole, len(words)), np.searchsorted(whole, bounds)))
             for size in widths:
                 earlier: list[np.ndarray] = []
-                for reading, own in enumerate(read):
+                for reading, (own, first, ends) in enumerate(forms if size == width else forms[:WHOLE_VALUES]):
                     hashes = window_hashes(own, size)
+                    if reading == WHOLE_VALUES:
+                        hashes, earlier = hashes ^ APART, []
                     at = np.arange(len(hashes))
                     if bitmap is not None:
                         spots = (hashes & np.uint64(2**BITMAP_BITS - 1)).astype(np.int64)
@@ -140,16 +156,21 @@ def windows(width: int, widths: list[int], bitmap=None):
                     for other in earlier:
                         at = at[hashes[at] != other[at]]
                     earlier.append(hashes)
-                    text = np.searchsorted(bounds, at, "right") - 1
-                    inside = at + size <= bounds[text + 1]
+                    text, sizes = np.searchsorted(ends, at, "right") - 1, np.diff(ends)
+                    inside = at + size <= ends[text + 1]
                     if bitmap is None and size < width:
                         inside &= sizes[text] == size
                     for i, t in zip(at[inside].tolist(), text[inside].tolist(), strict=True):
-                        places = np.flatnonzero(own[i : i + size] < 4)
+                        places = i + np.flatnonzero(own[i : i + size] < 4)
                         if not len(places) or 2 * (size - len(places)) >= width:
-                            values = [words[i + p].strip(EDGES).lower() for p in places]
-                            out.append((ids[t], i - bounds[t], int(hashes[i].view(np.int64)), reading, values, sizes[t]))
-            yield pd.DataFrame(out, columns=["id", "at", "hash", "reading", "slots", "n_words"])
+                            values = [
+                                " ".join(w.strip(EDGES).lower() for w in words[first[p] : first[p + 1]]) for p in places
+                            ]
+                            out.append((
+                                ids[t], i - ends[t], first[i] - bounds[t], int(hashes[i].view(np.int64)), reading, values,
+                                sizes[t],
+                            ))
+            yield pd.DataFrame(out, columns=["id", "at", "word", "hash", "reading", "slots", "n_words"])
 
     return made
 
@@ -169,7 +190,7 @@ def find_benchmark_items(
     An item is found where windows that line up cover ``min_words`` of its
     words, or all of them if it has fewer, and either keep their values or fill
     the placeholders consistently.  ``at`` is the word where the longest such
-    passage starts and ``other_values`` tells whether its values differ from
+    passage starts, ``n_words`` its length (a name of several words that stands for another counts once), and ``other_values`` tells whether its values differ from
     the benchmark's.
 
     Items under ``width`` words are one window and are found as a whole.  Items
@@ -179,7 +200,9 @@ def find_benchmark_items(
     """
     spark = docs.sparkSession
     text = lambda name: F.coalesce(F.col(name).cast("string"), F.lit("")).alias("text")
-    form = lambda df, key: f"id {df.schema[key].dataType.simpleString()}, at int, hash long, reading int, slots array<string>, n_words int"
+    form = lambda df, key: (
+        f"id {df.schema[key].dataType.simpleString()}, at int, word int, hash long, reading int, slots array<string>, n_words int"
+    )
     items = benchmark.select(F.col(item_col).alias("id"), text(item_text_col)).groupBy("text").agg(F.min("id").alias("id"))
     items = items.filter(F.col("text").rlike(r"[\p{L}\p{N}]"))
     every = benchmark.select(F.col(item_col).alias("every"), text(item_text_col)).distinct()
@@ -203,11 +226,11 @@ def find_benchmark_items(
         F.col("slots").alias("item_slots"), F.col("n_words").alias("item_words"),
     )
     window = F.struct(
-        "at", F.greatest("reading", "item_reading").alias("reading"), F.arrays_zip("item_slots", "slots").alias("values")
+        "at", "word", F.greatest("reading", "item_reading").alias("reading"), F.arrays_zip("item_slots", "slots").alias("values")
     )
     aligned = (
         found.drop("n_words").join(sides, "hash")
-        .groupBy("id", "item", (F.col("at") - F.col("item_at")).alias("shift"))
+        .groupBy("id", "item", (F.col("at") - F.col("item_at")).alias("shift"), (F.col("reading") == WHOLE_VALUES).alias("whole"))
         .agg(F.first("item_words").alias("item_words"), F.collect_set(window).alias("windows"))
     )
 
@@ -215,7 +238,7 @@ def find_benchmark_items(
         last = F.least("item_words", F.lit(width)) - 1
         covered = F.flatten(F.transform(F.array_distinct(used["at"]), lambda i: F.sequence(i, i + last)))
         return F.struct(
-            F.size(F.array_distinct(covered)).alias("n_words"), (-F.array_min(used["at"])).alias("before"),
+            F.size(F.array_distinct(covered)).alias("n_words"), (-F.array_min(used["word"])).alias("before"),
             F.array_distinct(F.flatten(used["values"])).alias("values"),
         )
 
@@ -232,8 +255,9 @@ def find_benchmark_items(
         lambda p: F.struct(p["n_words"].alias("n_words"), p["before"].alias("before"), other(p).alias("other")),
     )
     return (
-        aligned.select("id", "item", F.array_max(passages).alias("best")).filter("best is not null")
-        .groupBy("id", "item").agg(F.max("best").alias("best"))
+        aligned.select("id", "item", "whole", F.array_max(passages).alias("best")).filter("best is not null")
+        # whole values only tell of items that aren't found word by word
+        .groupBy("id", "item").agg(F.max_by("best", F.struct(~F.col("whole"), "best")).alias("best"))
         .join(same_text, F.col("item").eqNullSafe(F.col("searched")))
         .select(
             F.col("id").alias(id_col), F.col("every").alias(item_col), (-F.col("best")["before"]).alias("at"),

@@ -44,6 +44,17 @@ def test_capitals_at_the_start_of_sentences_and_short_items(spark):
     assert found[1, 1]["other_values"] and found[2, 2]["n_words"] == 3
 
 
+def test_names_and_numbers_of_several_words_are_one_value(spark):
+    asked = "Yesterday the teacher asked Anna for 12 red pencils and gave Anna 3 blue ones back after the long lesson."
+    new = asked.replace("Anna", "Mary Ann Lee").replace("12", "1 200")
+    mixed = asked.replace("asked Anna", "asked Mary Ann").replace("gave Anna", "gave Olga Maria")
+    texts = [FILLER + new + " " + FILLER, FILLER + mixed, FILLER + asked, FILLER]
+    found = find(spark, texts, [asked, new])
+    assert set(found) == {(0, 0), (0, 1), (2, 0), (2, 1)}
+    assert [found[key]["other_values"] for key in sorted(found)] == [True, False, False, True]
+    assert {r["at"] for r in found.values()} == {len(FILLER.split())}
+
+
 def test_empty_tables(spark):
     assert find(spark, [ITEM], []) == {} == find(spark, [], [ITEM])
 
