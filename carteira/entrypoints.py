@@ -547,6 +547,19 @@ def membership_forecast(spark, d):
     return result.withColumns({k: F.lit(v).cast("double") for k, v in metrics.items()})
 
 
+def misread_rows(spark, d):
+    from carteira.operators.misreads import misread_rows as misread
+
+    rows, reviews, events = (read_table(spark, d, t) for t in ("incoming_rows", "row_reviews", "index_notices"))
+    return misread(rows, reviews, _detail(spark, d), events)
+
+
+def house_index_relations(spark, d):
+    from carteira.operators.lookalikes import house_index_relations as relations
+
+    return relations(read_table(spark, d, "house_indices"), _detail(spark, d))
+
+
 # Example analyst query over the exposed tables: each index's share of the
 # day's total theoretical quantity, next to its constituent count.
 ANALYST_SQL = """

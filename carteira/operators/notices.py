@@ -119,6 +119,14 @@ def _actions_where(holds) -> Column:
     return F.coalesce(F.filter("actions", holds), F.array().cast("array<struct<effective_day:string,factor:double>>"))
 
 
+def with_announced_change(rows: DataFrame, notices: DataFrame, since: str, upto: str) -> DataFrame:
+    """``rows`` with ``announced``, the factor by which corporate actions after day ``since`` and
+    up to day ``upto`` change the quantity of their ticker; 1 without any."""
+    here = _actions_where(lambda a: (a["effective_day"] > F.col(since)) & (a["effective_day"] <= F.col(upto)))
+    joined = rows.join(_by_ticker(_adjustments(notices)), ["index_code", "codigo"], "left").withColumn("here", here)
+    return joined.withColumn("announced", _product(F.col("here.factor"))).drop("actions", "here")
+
+
 def adjusted_quantity_history(detail: DataFrame, notices: DataFrame) -> DataFrame:
     """Past theoretical quantities of the daily portfolios, restated for later corporate actions.
 

@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = [
     "portfolio_detail", "index_catalog", "catalog_columns", "index_pages", "landed_files", "arrival_messages",
-    "index_notices",
+    "index_notices", "house_indices",
 ]
 
 
