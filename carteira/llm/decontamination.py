@@ -190,8 +190,9 @@ def find_benchmark_items(
     An item is found where windows that line up cover ``min_words`` of its
     words, or all of them if it has fewer, and either keep their values or fill
     the placeholders consistently.  ``at`` is the word where the longest such
-    passage starts, ``n_words`` its length (a name of several words that stands for another counts once), and ``other_values`` tells whether its values differ from
-    the benchmark's.
+    passage starts, and ``n_words`` its length, in which a name of several words
+    that stands for another counts once.  ``other_values`` tells whether its
+    values differ from the benchmark's.
 
     Items under ``width`` words are one window and are found as a whole.  Items
     with equal text are searched once and all reported.  Null and empty
