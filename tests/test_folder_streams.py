@@ -12,6 +12,7 @@ from tests.oracle import rows_of
     ("query", "table"),
     [
         (q.arrival_dedup_stream, "arrival_messages"),
+        (q.late_arrival_monitor, "landed_files"),
     ],
 )
 def test_table_in_several_files_streams_the_same_rows(spark, sf001, query, table):
