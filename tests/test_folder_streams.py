@@ -13,6 +13,7 @@ from tests.oracle import rows_of
     [
         (q.arrival_dedup_stream, "arrival_messages"),
         (q.late_arrival_monitor, "landed_files"),
+        (q.page_stream_extraction, "index_pages"),
     ],
 )
 def test_table_in_several_files_streams_the_same_rows(spark, sf001, query, table):
