@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from carteira import entrypoints as q
 from carteira.plans.aggregate_job import rebuild_aggregate
 from carteira.workspace import Workspace
 
@@ -17,3 +18,21 @@ def test_many_small_partitions_are_written_by_several_tasks(spark):
     assert totals.agg(F.count("*"), F.sum("sum_qtde_teorica")).first()[:] == (300, 2 * sum(range(300)))
     task = F.regexp_extract("_metadata.file_name", "part-([0-9]+)", 1)
     assert totals.select(task).distinct().count() > 3
+
+
+def _detail_of_two_days(spark, name):
+    folder = Workspace(spark, name).path("tables")
+    rows = spark.range(60).selectExpr(
+        "concat('T', id) AS codigo", "'ALFA' AS acao", "'ON' AS tipo", "id AS qtde_teorica", "1.0D AS percentual_participacao",
+        "concat('2025070', 1 + id % 2) AS anomesdia", "'daily' AS ingestion_type", "concat('X', id % 6) AS index_code",
+    )
+    rows.write.parquet(f"{folder}/portfolio_detail.parquet")
+    return folder
+
+
+def test_totals_of_a_day_need_no_folder_for_each_index(spark):
+    known = {d.name for d in spark.catalog.listDatabases()}
+    totals = q.aggregate_job(spark, _detail_of_two_days(spark, "day_totals")).collect()
+    assert [(r["index_code"], r["sum_qtde_teorica"]) for r in totals] == [("X1", 280), ("X3", 300), ("X5", 320)]
+    (run,) = (d.name for d in spark.catalog.listDatabases() if d.name not in known and "aggregate_job" in d.name)
+    assert spark.sql(f"SHOW PARTITIONS {run}.idx_detail").count() == 2
