@@ -36,3 +36,9 @@ def test_totals_of_a_day_need_no_folder_for_each_index(spark):
     assert [(r["index_code"], r["sum_qtde_teorica"]) for r in totals] == [("X1", 280), ("X3", 300), ("X5", 320)]
     (run,) = (d.name for d in spark.catalog.listDatabases() if d.name not in known and "aggregate_job" in d.name)
     assert spark.sql(f"SHOW PARTITIONS {run}.idx_detail").count() == 2
+
+
+def test_reading_a_day_opens_one_folder(spark):
+    day = q.partition_scan(spark, _detail_of_two_days(spark, "day_scan"))
+    assert day.count() == 30 and {r["anomesdia"] for r in day.collect()} == {"20250702"}
+    assert len({f.rsplit("/", 1)[0] for f in day.inputFiles()}) == 1
