@@ -38,13 +38,18 @@ def approx_weight_quantiles(detail: DataFrame, accuracy: int = 10_000) -> DataFr
     )
 
 
-def sample_audit_rows(detail: DataFrame, seed: int = 42, fraction: float = 0.01) -> DataFrame:
+def sample_audit_rows(
+    detail: DataFrame, seed: int = 42, fraction: float = 0.01, rows_a_task: int = 250_000
+) -> DataFrame:
     """Each row kept with probability ``fraction``, so every index is sampled at the same rate.
 
     A hash of the seed, the row and the number of its copy decides, so the same
-    seed and rows give the same sample however the rows are stored.
+    seed and rows give the same sample however the rows are stored.  Copies are
+    counted in parts of about ``rows_a_task`` rows: a well compressed file holds
+    more distinct rows than one task can group in memory.
     """
-    copies = detail.groupBy(*detail.columns).agg(F.count("*").alias("_copies"))
+    parts = detail.count() // rows_a_task + 1
+    copies = detail.repartition(parts, *detail.columns).groupBy(*detail.columns).agg(F.count("*").alias("_copies"))
     numbered = copies.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
     share = F.pmod(F.xxhash64(F.lit(seed), "_copy", *detail.columns), F.lit(1_000_000)) / 1_000_000
     return numbered.filter(share < fraction).select(*detail.columns)

@@ -123,3 +123,10 @@ def test_compaction_keeps_rows_and_leaves_one_file_per_partition(spark, sf001):
     keys = DETAIL_SPEC.partitions
     files = spark.table(f"{table}_2").select(*keys, F.input_file_name().alias("file")).distinct()
     assert files.count() == rows.select(*keys).distinct().count()
+
+
+def test_sample_counts_copies_in_small_parts(spark):
+    detail = spark.range(100).selectExpr("id % 40 AS codigo", "concat('X', id % 4) AS index_code")
+    sample = sample_audit_rows(detail, fraction=1.0, rows_a_task=10)
+    assert sample.rdd.getNumPartitions() == 11
+    assert rows_of(sample.collect()) == rows_of(detail.collect())
