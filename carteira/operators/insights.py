@@ -135,34 +135,38 @@ def membership_features(detail: DataFrame, notices: DataFrame, horizon: int = 20
 
     ``next_member`` says whether the ticker is in the portfolio that should hold
     by then: the theoretical one if a rebalance is due, else today's."""
-    vals = snapshot_values(detail, ["index_code", "anomesdia", "ingestion_type"])
-    per = vals.groupBy("index_code", "anomesdia", "codigo").agg(
+    def held(kind, value):
+        return F.max(F.when(F.col("ingestion_type") == kind, value))
+
+    # an index's day is brought together once, for the grouping, both joins and the ranks within the day
+    rows = detail.select("index_code", "anomesdia", "codigo", "ingestion_type", "percentual_participacao")
+    per = rows.repartition("index_code", "anomesdia").groupBy("index_code", "anomesdia", "codigo").agg(
         F.max((F.col("ingestion_type") == "daily").cast("int")).alias("in_daily"),
         F.max((F.col("ingestion_type") == "quarter").cast("int")).alias("in_quarter"),
-        F.max(F.when(F.col("ingestion_type") == "daily", F.col("weight"))).alias("daily_weight"),
-        F.max(F.when(F.col("ingestion_type") == "quarter", F.col("weight"))).alias("quarter_weight"),
+        held("daily", F.col("percentual_participacao")).alias("daily_weight"),
+        held("quarter", F.col("percentual_participacao")).alias("quarter_weight"),
     )
     days = series_days(daily_rows(detail), ["index_code"])
     numbered = per.join(days.select("index_code", "anomesdia", "day_no"), ["index_code", "anomesdia"])
     numbered = numbered.join(rebalance_due(days, notices, horizon), ["index_code", "anomesdia"])
+    day = Window.partitionBy("index_code", "anomesdia")
+    has_quarter = F.max("in_quarter").over(day) == 1
+    ranked = numbered.select(
+        "*", F.percent_rank().over(day.orderBy(F.coalesce("daily_weight", F.lit(0.0)))).alias("weight_rank"),
+        F.when(F.col("due") & has_quarter, F.col("in_quarter")).otherwise(F.col("in_daily")).alias("next_member"),
+    )
     hist = Window.partitionBy("index_code", "codigo").orderBy("day_no")
-    has_quarter = F.max("in_quarter").over(Window.partitionBy("index_code", "anomesdia")) == 1
-    feats = numbered.withColumns(
+    later = F.max(F.when(F.col("codigo").isNotNull(), F.col("in_daily"))).over(hist.rangeBetween(horizon, horizon))
+    feats = ranked.withColumns(
         {
             "days_in_daily": F.sum("in_daily").over(hist.rowsBetween(Window.unboundedPreceding, 0)),
             "recent_daily": F.avg("in_daily").over(hist.rowsBetween(-5, 0)),
-            "next_member": F.when(F.col("due") & has_quarter, F.col("in_quarter")).otherwise(F.col("in_daily")),
-            "weight_rank": F.percent_rank().over(
-                Window.partitionBy("index_code", "anomesdia").orderBy(F.coalesce("daily_weight", F.lit(0.0)))
-            ),
+            "_later": later,
         }
     ).fillna({"daily_weight": 0.0, "quarter_weight": 0.0})
-    later = numbered.filter(F.col("in_daily") == 1).select(
-        "index_code", "codigo", (F.col("day_no") - horizon).alias("day_no"), F.lit(1).alias("_later")
-    )
     last = days.groupBy("index_code").agg(F.max("day_no").alias("_last"))
     return (
-        feats.join(later, ["index_code", "codigo", "day_no"], "left").join(last, "index_code")
+        feats.join(last, "index_code")
         .withColumn(
             "member_later",
             F.when(F.col("day_no") + horizon <= F.col("_last"), F.coalesce("_later", F.lit(0)).cast("double")),

@@ -4,7 +4,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from carteira.operators.insights import index_similarity_clusters, membership_forecast, quantity_anomalies
+from carteira.operators.insights import (
+    index_similarity_clusters, membership_features, membership_forecast, quantity_anomalies,
+)
 from carteira.operators.notices import rebalance_due
 from carteira.session import read_table
 
@@ -18,6 +20,29 @@ def test_forecast_holds_up_on_held_out_days(spark, sf001):
     assert forecast.filter(F.col("p_member").isNull()).count() == 0
 
 
+def test_features_read_the_tickers_once(spark, sf001, capsys):
+    membership_features(*[read_table(spark, sf001, name) for name in ("portfolio_detail", "index_notices")]).explain()
+    scans = [line for line in capsys.readouterr().out.splitlines() if "portfolio_detail" in line]
+    assert sum("codigo:string" in line for line in scans) == 1
+
+
+def test_membership_is_looked_up_some_loaded_days_later(spark):
+    days = ["20250701", "20250702", "20250704", "20250707"]
+    held = {"AAAA3": days, "BBBB4": days[:2], "CCCC3": days[3:]}
+    detail = spark.createDataFrame(
+        [("XAAA", day, "daily", ticker, 1.0) for ticker in held for day in held[ticker]],
+        "index_code string, anomesdia string, ingestion_type string, codigo string, percentual_participacao double",
+    )
+    notices = spark.createDataFrame(
+        [], "notice_id long, published_at timestamp, index_code string, event_ref string, kind string, status string, effective_date date"
+    )
+    found = {(r["codigo"], r["anomesdia"]): r["member_later"] for r in membership_features(detail, notices, horizon=2).collect()}
+    assert found == {
+        ("AAAA3", days[0]): 1, ("AAAA3", days[1]): 1, ("AAAA3", days[2]): None, ("AAAA3", days[3]): None,
+        ("BBBB4", days[0]): 0, ("BBBB4", days[1]): 0, ("CCCC3", days[3]): None,
+    }
+
+
 def test_clusters_cover_every_index_once(spark, sf001):
     detail = read_table(spark, sf001, "portfolio_detail")
     clusters = index_similarity_clusters(detail)
