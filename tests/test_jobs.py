@@ -130,3 +130,24 @@ def test_sample_counts_copies_in_small_parts(spark):
     sample = sample_audit_rows(detail, fraction=1.0, rows_a_task=10)
     assert sample.rdd.getNumPartitions() == 11
     assert rows_of(sample.collect()) == rows_of(detail.collect())
+
+
+def test_run_files_are_written_by_several_tasks_and_join_those_of_their_day(spark, tmp_path, monkeypatch):
+    names, move = [], snapshot_job._move_outputs
+
+    def watched(session, staging, root):
+        names.extend(path.name.split("-")[1] for path in tmp_path.glob("staging*/*/*/*/part-*"))
+        return move(session, staging, root)
+
+    monkeypatch.setattr(snapshot_job, "_move_outputs", watched)
+    rows = spark.range(100).selectExpr(
+        "concat('r', id) AS run_id", "concat('X', id % 2) AS index_code", "'20250701' AS anomesdia", "'daily' AS ingestion_type",
+        "id AS page_id", "1 AS row_idx", "array('Código') AS header", "array('codigo') AS names", "array(concat('T', id)) AS cells",
+    )
+    parts = rows.filter("page_id < 80"), rows.filter("page_id >= 60")
+    assert [snapshot_job.write_raw_snapshots(part, str(tmp_path), str(tmp_path / f"staging{i}")) for i, part in enumerate(parts)] == [80, 40]
+    assert len(set(names)) > 2
+    written = {path.relative_to(tmp_path / "raw").as_posix(): path.read_text("utf-8") for path in tmp_path.glob("raw/*/*/*/*.csv")}
+    assert written == {
+        f"X{i % 2}/20250701_raw_file/run=r{i}/part-00000.csv": f"Código,ingestion_type\nT{i},daily\n" for i in range(100)
+    }
