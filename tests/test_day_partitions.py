@@ -52,3 +52,23 @@ def test_a_backfill_keeps_the_other_snapshots_of_its_day(spark, published):
         detail_job.backfill(spark, objects(spark, [(KEY, HEADER + LINE)]), "20250701", "20250701", table)
         assert held(spark, table) == rows_of([LOADED, *kept])
     assert files_of(spark, table, "20250702") == untouched
+
+
+def test_removing_copies_keeps_the_other_snapshots_of_their_day(spark, published):
+    kept = [row("AAAA3", "XAAA"), row("AAAA3", "XBBB"), row("AAAA3", "XAAA", day="20250702")]
+    table = published([*kept, kept[0]])
+    untouched = files_of(spark, table, "20250702")
+    assert [tuple(r) for r in detail_job.dedupe_partitions(spark, table).collect()] == [("XAAA", "20250701", "daily")]
+    assert held(spark, table) == rows_of(kept) and files_of(spark, table, "20250702") == untouched
+
+
+def test_published_rows_need_no_folder_for_each_index(spark):
+    folder = Workspace(spark, "many_indices").path("tables")
+    rows = spark.range(60).selectExpr(
+        "concat('T', id div 2) AS codigo", "'ALFA' AS acao", "'ON' AS tipo", "5L AS qtde_teorica", "1.0D AS percentual_participacao",
+        "'20250701' AS anomesdia", "'daily' AS ingestion_type", "concat('X', id div 2) AS index_code",
+    )
+    rows.write.parquet(f"{folder}/portfolio_detail.parquet")
+    single = q.dedupe_detail(spark, folder)
+    assert single.count() == 30
+    assert len({os.path.dirname(f) for f in single.inputFiles()}) == 1
