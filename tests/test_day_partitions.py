@@ -54,6 +54,14 @@ def test_a_backfill_keeps_the_other_snapshots_of_its_day(spark, published):
     assert files_of(spark, table, "20250702") == untouched
 
 
+def test_a_merge_keeps_the_other_snapshots_of_its_day(spark, published):
+    kept = [row("CCCC3", "XAAA"), row("AAAA3", "XBBB"), row("AAAA3", "XBBB")]
+    table = published([row("AAAA3", "XAAA"), *kept])
+    for _ in range(2):
+        detail_job.merge_into(spark, detail_job.merge_source(objects(spark, [(KEY, HEADER + LINE)])), table)
+        assert held(spark, table) == rows_of([LOADED, *kept])
+
+
 def test_removing_copies_keeps_the_other_snapshots_of_their_day(spark, published):
     kept = [row("AAAA3", "XAAA"), row("AAAA3", "XBBB"), row("AAAA3", "XAAA", day="20250702")]
     table = published([*kept, kept[0]])
