@@ -80,3 +80,9 @@ def test_published_rows_need_no_folder_for_each_index(spark):
     single = q.dedupe_detail(spark, folder)
     assert single.count() == 30
     assert len({os.path.dirname(f) for f in single.inputFiles()}) == 1
+
+
+def test_texts_of_one_part_are_split_by_several_tasks(spark):
+    landed = objects(spark, [(KEY.replace("XAAA", f"X{i:03}"), HEADER + LINE) for i in range(40)]).coalesce(1)
+    files = staged_files(landed)
+    assert files.count() == 40 and len(files.inputFiles()) > 4
