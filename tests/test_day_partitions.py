@@ -70,6 +70,16 @@ def test_removing_copies_keeps_the_other_snapshots_of_their_day(spark, published
     assert held(spark, table) == rows_of(kept) and files_of(spark, table, "20250702") == untouched
 
 
+def test_a_repair_keeps_the_other_snapshots_of_its_day(spark, published):
+    kept = [row("BBBB3", "XBBB"), row("BBBB3", "XBBB")]
+    table = published(kept)
+    no_pages = read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), "index_pages").limit(0)
+    landed = objects(spark, [(KEY, HEADER + LINE)])
+    assert repair_gaps(spark, landed, no_pages, table).count() == 1
+    assert held(spark, table) == rows_of([LOADED, *kept])
+    assert repair_gaps(spark, landed, no_pages, table).count() == 0
+
+
 def test_published_rows_need_no_folder_for_each_index(spark):
     folder = Workspace(spark, "many_indices").path("tables")
     rows = spark.range(60).selectExpr(
